@@ -66,3 +66,15 @@ def _close(x, y) -> bool:
     if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
         return math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9)
     return x == y
+
+
+def assert_within_rank_error(sorted_values, q, p, tolerance=0.01):
+    """q is an actual value lying between the values at the ranks
+    (n - 1) p -/+ tolerance * n, rounded outwards."""
+    import numpy as np
+    n = len(sorted_values)
+    target = (n - 1) * p
+    lo = max(0, int(np.floor(target - tolerance * n)))
+    hi = min(n - 1, int(np.ceil(target + tolerance * n)))
+    assert q in set(sorted_values.tolist()), q
+    assert sorted_values[lo] <= q <= sorted_values[hi], (q, sorted_values[lo], sorted_values[hi])

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tessera.plans import appointments as ap
-from tests.compare import assert_same
+from tests.compare import assert_same, assert_within_rank_error
 
 
 def _raw(spark, rows):
@@ -59,6 +59,4 @@ def test_approx_quartiles_within_rank_error(spark, sf001):
         vals = np.sort(raw[r.column_name].dropna().to_numpy(float))
         n = len(vals)
         for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
-            target = (n - 1) * p
-            lo, hi = np.searchsorted(vals, q, "left"), np.searchsorted(vals, q, "right") - 1
-            assert lo <= hi and lo - 0.01 * n <= target <= hi + 0.01 * n
+            assert_within_rank_error(vals, q, p)
