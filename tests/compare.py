@@ -24,30 +24,38 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    import numpy as np
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            pass
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is pd.NaT:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, type(x).__name__, round(x, 6) if isinstance(x, float) else x)
+                 if not isinstance(x, tuple) else (False, "tuple", str(x)) for x in row)
+
+
 def rows_of(frame: pd.DataFrame, columns) -> list[tuple]:
     frame = frame[list(columns)]
-    out = []
-    for rec in frame.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "__len__") and pd.isna(v)) else v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x) if not isinstance(x, tuple) else (False, "t", str(x)) for x in r))
+    out = [tuple(_norm(v) for v in rec) for rec in frame.itertuples(index=False, name=None)]
+    return sorted(out, key=_sort_key)
 
 
 def assert_same(spark_df, sql: str, data_dir: str):
