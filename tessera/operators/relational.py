@@ -132,3 +132,35 @@ def first_match(left: DataFrame, catalog: DataFrame, left_keys: Sequence[str],
             .agg(F.min_by(F.col(value), F.struct(*[F.col(r) for r in rank_by])).alias(value)))
     keyed = left.select("*", *[normalize(F.col(k)).alias(n) for k, n in zip(left_keys, norm)])
     return keyed.join(best, on=norm, how="left").drop(*norm)
+
+
+def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", start: int = 1,
+               partitions: int | None = None) -> DataFrame:
+    """Dense, repeatable surrogate keys start, start+1, ... in ``order_by`` order.
+
+    A global ``row_number`` would pull every row into one task.  Instead rows
+    are range-partitioned on the (total) order, each partition is numbered on
+    its own, and partition offsets come from a table of per-partition counts
+    (one row per partition).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order_by)
+              .withColumn("_pid", F.spark_partition_id()))
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)))
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("long"))
+            .drop("_pid", "_local", "_offset"))
+
+
+def insert_ignore(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``target`` plus incoming rows whose key is absent from it.
+
+    Existing rows win; within ``incoming`` duplicate keys must be identical
+    copies (or be reduced by the caller with ``keep_first``).
+    """
+    fresh = incoming.dropDuplicates(list(keys)).join(target.select(*keys), list(keys), "left_anti")
+    return target.unionByName(fresh.select(*target.columns))
