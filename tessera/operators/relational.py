@@ -134,14 +134,15 @@ def first_match(left: DataFrame, catalog: DataFrame, left_keys: Sequence[str],
     return keyed.join(best, on=norm, how="left").drop(*norm)
 
 
-def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", start: int = 1,
+def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", start: int | Column = 1,
                partitions: int | None = None) -> DataFrame:
     """Dense, repeatable surrogate keys start, start+1, ... in ``order_by`` order.
 
     A global ``row_number`` would pull every row into one task.  Instead rows
     are range-partitioned on the (total) order, each partition is numbered on
     its own, and partition offsets come from a table of per-partition counts
-    (one row per partition).
+    (one row per partition).  ``start`` may be a Column such as a scalar
+    subquery (the next free key of an existing table).
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_by)
@@ -152,7 +153,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", start:
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("long"))
+            .withColumn(name, (F.col("_offset") + F.col("_local") + (start - F.lit(1))).cast("long"))
             .drop("_pid", "_local", "_offset"))
 
 

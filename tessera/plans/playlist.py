@@ -111,8 +111,8 @@ FROM u
 # Reference SQL (DuckDB) for the collapsed liked items.
 LIKED_ITEMS_COLLAPSED_SQL = f"""
 WITH f AS ({LIKED_ITEMS_FLAT_SQL})
-SELECT account_id, title, min(position) AS first_position, arg_max(video_id, position) AS video_id,
-       arg_max(track, position) AS track, arg_max(artist, position) AS artist
+SELECT account_id, title, min(position) AS first_position, arg_max_null(video_id, position) AS video_id,
+       arg_max_null(track, position) AS track, arg_max_null(artist, position) AS artist
 FROM f GROUP BY account_id, title
 """
 

@@ -12,7 +12,7 @@ from tessera.session import build_session  # noqa: E402
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="tessera-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-"))
