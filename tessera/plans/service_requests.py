@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import keep_last
-from tessera.operators.warehouse import (UNKNOWN_ID, Dimension, Warehouse, build_dimension,
-                                         lookup, upsert_dimension, upsert_rows)
+from tessera.operators.warehouse import (BROADCAST_MAX_ROWS, UNKNOWN_ID, Dimension, Warehouse,
+                                         build_dimension, lookup, upsert_dimension, upsert_rows)
 from tessera.session import fresh_dir
 from tessera.sources.landing import (RUN_COLUMNS, land_runs, read_landed, with_run_columns)
 from tessera.sources.schemas import SERVICE_REQUESTS
@@ -147,6 +147,16 @@ def _empty_dims(spark: SparkSession) -> dict[str, DataFrame]:
     return {name: _template(spark, name) for name in DIMS}
 
 
+def dimension_sizes(dims: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of the dimensions, in one job (the broadcast size check)."""
+    counts = None
+    for name, df in dims.items():
+        c = df.select(F.lit(name).alias("name"), F.lit(1).alias("one")).groupBy("name").agg(F.count("one").alias("n"))
+        counts = c if counts is None else counts.unionByName(c)
+    found = {r["name"]: r["n"] for r in counts.collect()} if counts is not None else {}
+    return {name: found.get(name, 0) for name in dims}
+
+
 def resolve_fact(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows from request versions: dimension IDs by natural key, -1 for
     NULL or unknown keys; the lot number is its own key."""
@@ -154,9 +164,10 @@ def resolve_fact(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
                      F.col("open_data_channel_type").alias("submission_channel"),
                      lot_number().alias("_bbl"), "created_date", "closed_date",
                      "resolution_action_updated_date", "resolution_description", "extracted_at")
+    sizes = dimension_sizes(dims)
     for name in ["dim_complaint_type", "dim_agency", "dim_status", "dim_submission_channel"]:
         d = DIMS[name]
-        df = lookup(df, dims[name], d.key_col, d.id_col, dims[name].count())
+        df = lookup(df, dims[name], d.key_col, d.id_col, sizes[name])
     df = df.withColumn("bbl_id", F.coalesce(F.col("_bbl"), F.lit(UNKNOWN_ID)).cast("long"))
     return df.select(*[c.split(" ")[0] for c in FACT_SCHEMA.split(", ")])
 
@@ -164,10 +175,11 @@ def resolve_fact(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 def resolved(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The fact with each dimension ID replaced by its member's natural key."""
     out = fact
+    sizes = dimension_sizes({n: dims[n] for n in dims if n != "dim_location"})
     for name in ["dim_complaint_type", "dim_agency", "dim_status", "dim_submission_channel"]:
         d = DIMS[name]
         keys = dims[name].select(F.col(d.id_col).alias("_id"), F.col(d.key_col).alias(d.key_col))
-        if dims[name].count() <= 2_000_000:
+        if sizes[name] <= BROADCAST_MAX_ROWS:
             keys = F.broadcast(keys)
         out = out.join(keys, out[d.id_col] == keys["_id"], "left").drop("_id")
     return out.select(*RESOLVED_COLUMNS)
@@ -201,7 +213,8 @@ def load_batches(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, bat
     if fresh.isEmpty():
         return None
     reduced = keep_last(fresh, [batch_col, "unique_id"], ["extracted_at"]).cache()
-    current_dims = {name: warehouse.table(name) for name in DIMS}
+    current = warehouse.tables()
+    current_dims = {name: current.get(name) for name in DIMS}
     if any(d is None for d in current_dims.values()):
         current_dims = {name: build_dimension(reduced.filter(F.lit(False)), DIMS[name], ORDER,
                                               _template(spark, name)) for name in DIMS}
@@ -210,7 +223,7 @@ def load_batches(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, bat
     version = warehouse.new_version()
     staged = version.stage(new_dims)
     incoming = resolve_fact(keep_last(reduced, "unique_id", [batch_col, "extracted_at"]), staged)
-    current_fact = warehouse.table(FACT)
+    current_fact = current.get(FACT)
     if current_fact is None:
         current_fact = _template(spark, FACT)
     version.stage({FACT: upsert_rows(current_fact, incoming, "service_request_id", "extracted_at")})
@@ -221,14 +234,16 @@ def load_batches(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, bat
 
 
 def production_fact(warehouse: Warehouse) -> DataFrame:
-    dims = {name: warehouse.table(name) for name in DIMS}
-    return resolved(warehouse.table(FACT), dims)
+    tables = warehouse.tables()
+    return resolved(tables[FACT], {name: tables[name] for name in DIMS})
 
 
 def _landed_warehouse(spark: SparkSession, data_dir: str, purpose: str):
+    """Land every run, then load the landed records into the raw layer."""
     root = fresh_dir(spark, purpose)
     land(spark, data_dir, f"{root}/landing")
-    return root, read_runs(spark, f"{root}/landing"), Warehouse(spark, f"{root}/warehouse")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    return root, wh.load_raw(read_runs(spark, f"{root}/landing")), wh
 
 
 def service_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,10 +269,20 @@ def service_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return production_fact(wh)
 
 
+def build_and_publish_dimension(spark: SparkSession, rows: DataFrame, name: str,
+                                warehouse: Warehouse) -> DataFrame:
+    """Build one dimension from every request row, stage it, publish it, and
+    return the production table."""
+    version = warehouse.new_version()
+    version.stage({name: build_dimension(rows, DIMS[name], ORDER, _template(spark, name))})
+    version.publish([f"full-{name}"])
+    return warehouse.table(name)
+
+
 def _dimension_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    _, rows, wh = _landed_warehouse(spark, data_dir, f"service-{name}")
-    full_load(spark, rows, wh)
-    return wh.table(name).select(*[c.split(" ")[0] for c in DIM_SCHEMAS[name].split(", ")])
+    wh = Warehouse(spark, fresh_dir(spark, f"service-{name}"))
+    dim = build_and_publish_dimension(spark, read_input(spark, data_dir, "service_requests"), name, wh)
+    return dim.select(*[c.split(" ")[0] for c in DIM_SCHEMAS[name].split(", ")])
 
 
 def service_dim_complaint_type(spark: SparkSession, data_dir: str) -> DataFrame:

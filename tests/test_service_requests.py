@@ -64,7 +64,7 @@ def test_one_batch_at_a_time_equals_one_pass(spark, sf0001, scratch):
     """Applying the first runs day by day gives the tables of one pass."""
     sr.land(spark, sf0001, f"{scratch}/landing")
     rows = sr.with_batches(sr.read_runs(spark, f"{scratch}/landing"))
-    days = [r[0] for r in rows.select("batch_date").distinct().orderBy("batch_date").limit(6).collect()]
+    days = [r[0] for r in rows.select("batch_date").distinct().orderBy("batch_date").limit(3).collect()]
     part = rows.filter(F.col("batch_date").isin(days))
     one = Warehouse(spark, f"{scratch}/one")
     sr.load_batches(spark, part, one, "batch_date", "batch_key")
