@@ -112,3 +112,9 @@ def flatten_items(df, array_col: str, position: str = "pos", item: str = "item")
     """One row per array element with its 0-based position; empty and NULL
     arrays give no rows."""
     return df.select("*", F.posexplode(array_col).alias(position, item)).drop(array_col)
+
+
+def matches_any(col: Column | str, patterns) -> Column:
+    """Case-sensitive, unanchored regular-expression match of any pattern,
+    patterns used verbatim; NULL text gives NULL (false in a filter)."""
+    return _c(col).rlike("|".join(f"(?:{p})" for p in patterns))

@@ -44,5 +44,5 @@ def tokenize(text: Column | str) -> Column:
 def remove_stopwords(tokens: Column | str, words: Iterable[str] = DEFAULT_STOP_WORDS) -> Column:
     """Drop stop words from a token array, keeping order and repeats."""
     tokens = F.col(tokens) if isinstance(tokens, str) else tokens
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    stop = sorted(set(words))
+    return F.filter(tokens, lambda t: ~t.isin(stop))

@@ -165,3 +165,16 @@ def insert_ignore(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -
     """
     fresh = incoming.dropDuplicates(list(keys)).join(target.select(*keys), list(keys), "left_anti")
     return target.unionByName(fresh.select(*target.columns))
+
+
+def union_distinct(*dfs: DataFrame) -> DataFrame:
+    """SQL UNION: stack by position and drop duplicate rows."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.union(df)
+    return out.distinct()
+
+
+def one_hot(df: DataFrame, col: str, levels: Sequence[str], prefix: str = "") -> DataFrame:
+    """One 0/1 column per listed level (NULL counts as no level)."""
+    return df.withColumns({f"{prefix}{lvl}": F.col(col).eqNullSafe(F.lit(lvl)).cast("int") for lvl in levels})

@@ -30,17 +30,23 @@ ZTEST_COLUMNS = ["n_old", "n_new", "conv_old", "conv_new", "p_old", "p_new", "p_
                  "z", "p_value", "alpha", "critical_value", "reject"]
 
 
-def is_aligned(group: str = "group", page: str = "landing_page") -> Column:
-    """True when arm and page agree; NULL in either gives false."""
+def _aligned_condition(group: str, page: str) -> Column:
     cond = None
     for g, p in ALIGNED_PAIRS:
         c = (F.col(group) == g) & (F.col(page) == p)
         cond = c if cond is None else cond | c
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def is_aligned(group: str = "group", page: str = "landing_page") -> Column:
+    """True when arm and page agree; NULL in either gives false."""
+    return F.coalesce(_aligned_condition(group, page), F.lit(False))
 
 
 def aligned_exposures(exposures: DataFrame) -> DataFrame:
-    return exposures.filter(is_aligned())
+    # The bare OR of equalities (NULL counts as false in a filter) reaches the
+    # Parquet scan as a pushed filter.
+    return exposures.filter(_aligned_condition("group", "landing_page"))
 
 
 def clean(exposures: DataFrame) -> DataFrame:
@@ -276,8 +282,8 @@ k AS (
   FROM k
 ), zz AS (SELECT *, {z} AS z FROM p)
 SELECT {keys}n_old, n_new, conv_old, conv_new, p_old, p_new, p_pooled, z,
-       {normal_cdf_sql('z')} AS p_value, {float(alpha)!r} AS alpha,
-       {normal_quantile(1 - alpha)!r} AS critical_value, {normal_cdf_sql('z')} < {float(alpha)!r} AS reject
+       {normal_cdf_sql('z')} AS p_value, CAST({float(alpha)!r} AS DOUBLE) AS alpha,
+       CAST({normal_quantile(1 - alpha)!r} AS DOUBLE) AS critical_value, {normal_cdf_sql('z')} < {float(alpha)!r} AS reject
 FROM zz
 """
 

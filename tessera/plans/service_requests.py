@@ -76,15 +76,19 @@ def _template(spark: SparkSession, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- extraction
 
-def extract_window(requests: DataFrame, start: str, end: str) -> DataFrame:
+def extract_window(requests: DataFrame, start: str, end: str, cap: int | None = None) -> DataFrame:
     """Rows closed on a calendar date from ``start`` through ``end``.
 
     Written as a half-open timestamp range so the bounds reach the Parquet
-    scan as pushed filters.
+    scan as pushed filters.  ``cap`` reproduces an extract limited to a
+    number of records (earliest closes first); by default nothing is capped.
     """
     lo = F.lit(start).cast("date").cast("timestamp_ntz")
     hi = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")
-    return requests.filter((F.col("closed_date") >= lo) & (F.col("closed_date") < hi))
+    rows = requests.filter((F.col("closed_date") >= lo) & (F.col("closed_date") < hi))
+    if cap is not None:
+        rows = rows.orderBy("closed_date", "unique_id", "extracted_at").limit(cap)
+    return rows
 
 
 def service_extract_window(spark: SparkSession, data_dir: str, start_date: str = "2024-03-01",
