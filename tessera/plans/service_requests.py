@@ -195,7 +195,7 @@ def full_load(spark: SparkSession, rows: DataFrame, warehouse: Warehouse) -> int
     version = warehouse.new_version()
     staged = version.stage(dims)
     current = keep_last(rows, "unique_id", ["extracted_at"])
-    version.stage({FACT: resolve_fact(current, staged)})
+    version.stage_buckets(FACT, resolve_fact(current, staged), "service_request_id")
     return version.publish(["full"])
 
 
@@ -226,14 +226,17 @@ def load_batches(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, bat
                 for name in DIMS}
     version = warehouse.new_version()
     staged = version.stage(new_dims)
-    incoming = resolve_fact(keep_last(reduced, "unique_id", [batch_col, "extracted_at"]), staged)
-    current_fact = current.get(FACT)
-    if current_fact is None:
-        current_fact = _template(spark, FACT)
-    version.stage({FACT: upsert_rows(current_fact, incoming, "service_request_id", "extracted_at")})
+    incoming = resolve_fact(keep_last(reduced, "unique_id", [batch_col, "extracted_at"]), staged).cache()
+    # Only the fact buckets that incoming requests hash to are read and rewritten.
+    touched = [r[0] for r in incoming.select(warehouse.bucket_of("service_request_id")).distinct().collect()]
+    paths = version.current_buckets(FACT, touched)
+    current_fact = spark.read.parquet(*paths) if paths else _template(spark, FACT)
+    version.stage_buckets(FACT, upsert_rows(current_fact, incoming, "service_request_id", "extracted_at"),
+                          "service_request_id")
     keys = [r[0] for r in fresh.select(key_col).distinct().collect()]
     number = version.publish(keys)
     reduced.unpersist()
+    incoming.unpersist()
     return number
 
 
