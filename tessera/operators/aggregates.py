@@ -178,18 +178,21 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str, exact: bool = True,
 
 
 def profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Row count plus type, non-null and null counts of every top-level column,
-    all from a single aggregate over the table."""
+    """Row count plus type, non-null and null counts of every top-level column.
+
+    One aggregate over the table yields the row count and an array of
+    non-null counts; it is exploded and matched by position to the schema's
+    names and types (metadata with one row per column).
+    """
     fields = df.schema.fields
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.count(F.col(f"`{f.name}`")).alias(f"_nn{i}") for i, f in enumerate(fields)])
-    entries = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
-                        F.lit(sql_type_name(f.dataType)).alias("data_type"),
-                        F.col(f"_nn{i}").alias("non_null_count"))
-               for i, f in enumerate(fields)]
-    return (agg.select(F.col("_rows").alias("row_count"), F.inline(F.array(*entries)))
-            .select(F.lit(table_name).alias("table_name"), "column_name",
-                    F.col("position").cast("int"), "data_type",
+    meta = df.sparkSession.createDataFrame(
+        [(i + 1, f.name, sql_type_name(f.dataType)) for i, f in enumerate(fields)],
+        "position int, column_name string, data_type string")
+    agg = df.agg(F.count(F.lit(1)).alias("row_count"),
+                 F.array(*[F.count(F.col(f"`{f.name}`")) for f in fields]).alias("_nn"))
+    counts = agg.select("row_count", F.posexplode("_nn").alias("_i", "non_null_count"))
+    return (counts.join(F.broadcast(meta), F.col("_i") + 1 == F.col("position"))
+            .select(F.lit(table_name).alias("table_name"), "column_name", "position", "data_type",
                     F.col("row_count").cast("long"), F.col("non_null_count").cast("long"),
                     (F.col("row_count") - F.col("non_null_count")).cast("long").alias("null_count")))
 
