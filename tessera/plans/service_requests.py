@@ -393,3 +393,48 @@ FROM ({_LATEST_SQL})
 """
 SERVICE_INCREMENTAL_LOAD_SQL = SERVICE_FULL_LOAD_SQL
 SERVICE_STREAM_LOAD_SQL = SERVICE_FULL_LOAD_SQL
+
+
+# ---------------------------------------------------------------- analysis
+
+def resolution_by_type(requests: DataFrame) -> DataFrame:
+    """Per complaint type of the current versions ('Unknown' when NULL):
+    requests, closed and open counts, and the exact median and 90th
+    percentile of hours from creation to close over closed requests.
+
+    The complaint types are heavily skewed; the quantiles use the
+    range-partitioned rank method, so the largest type is still spread over
+    many tasks.
+    """
+    from tessera.operators.aggregates import exact_quantiles
+    cur = latest_versions(requests.select("unique_id", "complaint_type", "created_date", "closed_date",
+                                          "extracted_at"))
+    cur = cur.withColumn("complaint_type", F.coalesce("complaint_type", F.lit("Unknown")))
+    hours = F.timestamp_diff("MICROSECOND", F.col("created_date"), F.col("closed_date")) / 3.6e9
+    counts = cur.groupBy("complaint_type").agg(
+        F.count(F.lit(1)).alias("requests"), F.count("closed_date").alias("closed"))
+    qs = exact_quantiles(cur.withColumn("hours", hours), ["complaint_type"], "hours", [0.5, 0.9],
+                         ["median_hours", "p90_hours"]).drop("n")
+    return (counts.join(qs, "complaint_type", "left")
+            .select("complaint_type", "requests", "closed",
+                    (F.col("requests") - F.col("closed")).alias("open"), "median_hours", "p90_hours"))
+
+
+def service_resolution_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request counts and resolution-time percentiles per complaint type."""
+    return resolution_by_type(read_input(spark, data_dir, "service_requests"))
+
+
+# Reference SQL (DuckDB) for resolution times per complaint type.
+SERVICE_RESOLUTION_BY_TYPE_SQL = f"""
+WITH cur AS ({_LATEST_SQL}),
+h AS (
+  SELECT coalesce(complaint_type, 'Unknown') AS complaint_type, closed_date,
+         (epoch_us(closed_date) - epoch_us(created_date)) / 3.6e9 AS hours
+  FROM cur
+)
+SELECT complaint_type, count(*) AS requests, count(closed_date) AS closed,
+       count(*) - count(closed_date) AS open,
+       quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours
+FROM h GROUP BY complaint_type
+"""

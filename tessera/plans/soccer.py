@@ -268,3 +268,44 @@ SELECT league_id, season, min(id) AS first_id,
        CAST(row_number() OVER (PARTITION BY league_id ORDER BY min(id)) AS INTEGER) AS position
 FROM soccer_matches GROUP BY league_id, season
 """
+
+
+def home_advantage(matches: DataFrame) -> DataFrame:
+    """Per league and season: home wins, draws and away wins with their
+    shares, and mean goals of home and away sides, over counted matches."""
+    m = counted_matches(matches)
+    g = m.groupBy("league_id", "season").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("home_team_goal") > F.col("away_team_goal")).alias("home_wins"),
+        F.count_if(F.col("home_team_goal") == F.col("away_team_goal")).alias("draws"),
+        F.count_if(F.col("home_team_goal") < F.col("away_team_goal")).alias("away_wins"),
+        F.avg("home_team_goal").alias("home_goals_avg"), F.avg("away_team_goal").alias("away_goals_avg"))
+    return g.select("league_id", "season", "matches", "home_wins", "draws", "away_wins",
+                    (F.col("home_wins") / F.col("matches")).alias("home_win_share"),
+                    (F.col("draws") / F.col("matches")).alias("draw_share"),
+                    (F.col("away_wins") / F.col("matches")).alias("away_win_share"),
+                    "home_goals_avg", "away_goals_avg")
+
+
+def league_home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home and away results and goals per league and season."""
+    return home_advantage(read_input(spark, data_dir, "soccer_matches"))
+
+
+# Reference SQL (DuckDB) for home advantage per league and season.
+LEAGUE_HOME_ADVANTAGE_SQL = """
+WITH m AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY match_api_id ORDER BY id) AS rn FROM soccer_matches
+  ) WHERE rn = 1 AND home_team_goal IS NOT NULL AND away_team_goal IS NOT NULL
+)
+SELECT league_id, season, count(*) AS matches,
+       count(*) FILTER (WHERE home_team_goal > away_team_goal) AS home_wins,
+       count(*) FILTER (WHERE home_team_goal = away_team_goal) AS draws,
+       count(*) FILTER (WHERE home_team_goal < away_team_goal) AS away_wins,
+       (count(*) FILTER (WHERE home_team_goal > away_team_goal)) / count(*) AS home_win_share,
+       (count(*) FILTER (WHERE home_team_goal = away_team_goal)) / count(*) AS draw_share,
+       (count(*) FILTER (WHERE home_team_goal < away_team_goal)) / count(*) AS away_win_share,
+       avg(home_team_goal) AS home_goals_avg, avg(away_team_goal) AS away_goals_avg
+FROM m GROUP BY league_id, season
+"""
