@@ -9,7 +9,7 @@ likelihood optimum is read off cell counts exactly instead of iterating.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import normal_cdf, normal_quantile
@@ -76,18 +76,22 @@ def experiment_repeated_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary(cleaned: DataFrame) -> DataFrame:
+    """Per arm: users, conversions, rate and share, plus the pooled rate and
+    the treatment-minus-control difference.  Totals come from the per-arm
+    rows (one per arm), so the cleaned exposures are aggregated once."""
     arms = cleaned.groupBy("group").agg(
         F.count(F.lit(1)).alias("users"),
         F.coalesce(F.sum("converted"), F.lit(0)).cast("long").alias("conversions"))
-    total = cleaned.select(F.count(F.lit(1))).scalar()
-    pooled = cleaned.select(F.sum("converted") / F.count(F.lit(1))).scalar()
-    rate = {g: cleaned.filter(F.col("group") == g).select(F.avg("converted")).scalar()
-            for g in ("treatment", "control")}
-    return arms.select("group", "users", "conversions",
-                       (F.col("conversions") / F.col("users")).alias("conversion_rate"),
-                       (F.col("users") / total).alias("traffic_share"),
-                       pooled.alias("pooled_rate"),
-                       (rate["treatment"] - rate["control"]).alias("observed_diff"))
+    all_arms = Window.partitionBy()
+    rate = F.col("conversions") / F.col("users")
+
+    def arm_rate(name: str) -> Column:
+        return F.max(F.when(F.col("group") == name, rate)).over(all_arms)
+
+    return arms.select("group", "users", "conversions", rate.alias("conversion_rate"),
+                       (F.col("users") / F.sum("users").over(all_arms)).alias("traffic_share"),
+                       (F.sum("conversions").over(all_arms) / F.sum("users").over(all_arms)).alias("pooled_rate"),
+                       (arm_rate("treatment") - arm_rate("control")).alias("observed_diff"))
 
 
 def conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
