@@ -11,6 +11,7 @@ def _item(vid, title, track=None, artist=None, music=True):
 
 
 def test_collapse_and_playlist(spark):
+    # liked-video pages and catalog rows made up for the test
     t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
     pages = spark.createDataFrame([
         (1, 7, 0, t0, [_item("a", "Song A", "x", "y"), _item("b", "Song B", "t", None)]),

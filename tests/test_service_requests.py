@@ -12,6 +12,7 @@ from tests.compare import assert_same
 
 
 def _rows(spark, rows):
+    """Service requests made up for the test; unset fields are NULL."""
     full = []
     for r in rows:
         rec = {f.name: None for f in SERVICE_REQUESTS.fields}
