@@ -157,6 +157,13 @@ def test_stream_restart_equals_full_load(spark, sf0001, scratch):
     version = wh.latest()[0]
     stream_load(spark, f"{scratch}/landing", wh, f"{scratch}/ckpt")
     assert wh.latest()[0] == version
+    # runs landed again unchanged are new files to the stream, but change no table
+    before = {name: sorted(df.collect()) for name, df in wh.tables().items()}
+    land_runs(sr.run_records(req.filter(F.col("extracted_at") < cut)), f"{scratch}/landing")
+    stream_load(spark, f"{scratch}/landing", wh, f"{scratch}/ckpt", max_files_per_trigger=400)
+    assert wh.latest()[0] == version + 1
+    after = {name: sorted(df.collect()) for name, df in wh.tables().items()}
+    assert after == before
 
 
 def test_registered_stream_query(spark, sf0001):
