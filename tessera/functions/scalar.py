@@ -90,8 +90,11 @@ ISO_UTC_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 def parse_iso(col: Column | str, pattern: str = ISO_UTC_PATTERN) -> Column:
     """Parse text such as 2016-04-29T18:38:08Z to TIMESTAMP_NTZ without a zone
-    shift; malformed text fails the job (ANSI parsing)."""
-    return F.to_timestamp_ntz(_c(col), F.lit(pattern))
+    shift; malformed text fails the job, also in sessions without ANSI mode."""
+    text = _c(col)
+    parsed = F.to_timestamp_ntz(text, F.lit(pattern))
+    return F.when(text.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("malformed timestamp: "), text))).otherwise(parsed)
 
 
 def hour_of(col: Column | str) -> Column:
