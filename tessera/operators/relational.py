@@ -178,3 +178,25 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
 def one_hot(df: DataFrame, col: str, levels: Sequence[str], prefix: str = "") -> DataFrame:
     """One 0/1 column per listed level (NULL counts as no level)."""
     return df.withColumns({f"{prefix}{lvl}": F.col(col).eqNullSafe(F.lit(lvl)).cast("int") for lvl in levels})
+
+
+def row_number_within(df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str = "row_number",
+                      partitions: int | None = None) -> DataFrame:
+    """1-based position of each row inside its group by a total ``order_by``.
+
+    Same result as ``row_number()`` over a window partitioned by ``by``, but a
+    group never has to fit one task: rows are range-partitioned on
+    (group, order), numbered per chunk, and each chunk is offset by the sizes
+    of the group's earlier chunks (a table of one row per chunk).
+    """
+    by, order_by = list(by), list(order_by)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *by, *order_by).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_pid", *by).orderBy(*order_by)))
+    sizes = ranged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *by, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_pid", *by])
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_pid", "_local", "_offset"))

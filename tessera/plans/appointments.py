@@ -212,3 +212,49 @@ SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * width AS low, lo + g.bi
        CAST(coalesce(c.n, 0) AS BIGINT) AS appointments
 FROM w, range(1, 11) AS g(bin) LEFT JOIN c ON c.bin = g.bin
 """
+
+
+# Groups of a patient's earlier appointments, by count.
+HISTORY_EDGES = [(0, 0, "0"), (1, 1, "1"), (2, 2, "2"), (3, 5, "3-5"), (6, None, "6+")]
+
+
+def no_show_by_history(feats: DataFrame) -> DataFrame:
+    """No-show rate by how many earlier appointments the patient had
+    (ordered by appointment time, booking time, then appointment ID; patient
+    IDs compared as numbers)."""
+    from tessera.operators.relational import row_number_within
+    keyed = feats.withColumn("_patient", F.col("patient_id").try_cast("decimal(38,6)"))
+    numbered = row_number_within(keyed.filter(F.col("_patient").isNotNull()), ["_patient"],
+                                 ["appointment_at", "scheduled_at", "appointment_id"], "_n")
+    earlier = F.col("_n") - 1
+    group = None
+    for lo, hi, label in HISTORY_EDGES:
+        cond = (earlier >= lo) if hi is None else earlier.between(lo, hi)
+        group = F.when(cond, label) if group is None else group.when(cond, label)
+    return (numbered.withColumn("earlier_appointments", group)
+            .groupBy("earlier_appointments")
+            .agg(F.count(F.lit(1)).alias("appointments"),
+                 F.coalesce(F.sum("no_show"), F.lit(0)).cast("long").alias("no_shows"),
+                 F.avg("no_show").alias("no_show_rate")))
+
+
+def no_show_by_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show counts and rate by the number of the patient's earlier
+    appointments (0, 1, 2, 3-5, 6+)."""
+    return no_show_by_history(appointment_features(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for no-shows by the patient's earlier appointments.
+NO_SHOW_BY_PATIENT_HISTORY_SQL = f"""
+WITH f AS ({APPOINTMENT_FEATURES_SQL}),
+n AS (
+  SELECT no_show, row_number() OVER (PARTITION BY TRY_CAST(patient_id AS DECIMAL(38, 6))
+                                     ORDER BY appointment_at, scheduled_at, appointment_id) - 1 AS earlier
+  FROM f WHERE TRY_CAST(patient_id AS DECIMAL(38, 6)) IS NOT NULL
+)
+SELECT CASE WHEN earlier = 0 THEN '0' WHEN earlier = 1 THEN '1' WHEN earlier = 2 THEN '2'
+            WHEN earlier BETWEEN 3 AND 5 THEN '3-5' ELSE '6+' END AS earlier_appointments,
+       count(*) AS appointments, CAST(coalesce(sum(no_show), 0) AS BIGINT) AS no_shows,
+       avg(no_show) AS no_show_rate
+FROM n GROUP BY 1
+"""
