@@ -198,7 +198,7 @@ def experiment_report(spark: SparkSession, data_dir: str, alpha: float = 0.05,
     """The whole experiment readout, one row per segment ('all' and each
     country): arm sizes and rates, the z-test, the page effect as an odds
     ratio with its logit p-value, and, for 'all', the simulation p-value."""
-    cleaned = _clean(spark, data_dir).cache()
+    cleaned = _clean(spark, data_dir)
     joined = with_countries(cleaned, read_input(spark, data_dir, "ab_countries"))
     segments = (cleaned.withColumn("segment", F.lit("all"))
                 .unionByName(joined.withColumnRenamed("country", "segment")))
