@@ -22,9 +22,10 @@ def frequencies(df: DataFrame, col: str | Sequence[str], count: str = "count",
                 percentage: str = "percentage") -> DataFrame:
     """Count and percentage per value; NULL values are left out of rows and total."""
     cols = _cols(col)
-    present = df.dropna(subset=cols)
-    total = present.select(F.count(F.lit(1))).scalar()
-    counts = present.groupBy(*cols).agg(F.count(F.lit(1)).alias(count))
+    counts = df.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(count))
+    # The total is summed from the grouped counts: the subquery repeats the
+    # same aggregation, whose shuffle Spark reuses instead of rescanning.
+    total = counts.select(F.sum(count)).scalar()
     return counts.withColumn(percentage, F.lit(100.0) * F.col(count) / total)
 
 
