@@ -82,8 +82,11 @@ def _beta_continued_fraction(a: Column, b: Column, x: Column) -> Column:
         c2 = guard(1 + odd / c1)
         return F.struct(c2.alias("c"), d2.alias("d"), (h1 * d2 * c2).alias("h"))
 
+    # Lentz's fraction needs on the order of sqrt(max(a, b)) terms.
+    terms = F.least(F.greatest(F.lit(BETA_CF_ITERATIONS),
+                               (F.ceil(F.sqrt(F.greatest(a, b))) * 10).cast("int")), F.lit(200000))
     return F.aggregate(
-        F.sequence(F.lit(1), F.lit(BETA_CF_ITERATIONS)),
+        F.sequence(F.lit(1), terms),
         F.struct(F.lit(1.0).alias("c"), d0.alias("d"), d0.alias("h")),
         step,
         lambda acc: acc["h"],

@@ -78,3 +78,15 @@ def test_fitted_residuals_sum_to_zero(spark, sf001):
     f = soccer.points_fitted(spark, sf001)
     sums = f.groupBy("league_id").agg(F.sum("residual").alias("s")).collect()
     assert all(abs(r.s) < 1e-6 for r in sums)
+
+
+def test_t_p_value_for_large_degrees_of_freedom(spark):
+    from statistics import NormalDist
+
+    from tessera.functions.distributions import student_t_two_sided_p
+    df = spark.createDataFrame([(2.0, 1e6)], "t double, df double")
+    p = df.select(student_t_two_sided_p("t", "df")).first()[0]
+    normal = 2 * (1 - NormalDist().cdf(2.0))
+    # first-order correction of the t tail over the normal tail: 2 phi(t) (t^3 + t) / (4 df)
+    correction = 2 * NormalDist().pdf(2.0) * (8 + 2) / 4e6
+    assert abs(p - (normal + correction)) < 1e-9
