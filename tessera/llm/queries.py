@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tessera.llm.decontaminate import contaminated, find_passages
+from tessera.llm.exact_dedup import mark_duplicates
 from tessera.llm.labelled import labelled_sample
 from tessera.llm.language import fit_language_model, language_of
 from tessera.llm.quality import fit_quality_model, quality_of
@@ -47,3 +49,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality_model(labelled_sample(train, read(spark, data_dir, "labels"), "quality", 20_000))
     return (documents.select("doc_id", "held_out", quality_of(F.col("text"), model, spark).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which of its exact copies stays."""
+    marked = mark_duplicates(read(spark, data_dir, "documents"), carry=["doc_id"])
+    return marked.select("doc_id", "duplicate.*").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it are passages of the benchmark, and of which items."""
+    found = find_passages(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "passages.n_words", "passages.n_hit", F.size("passages.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"))
