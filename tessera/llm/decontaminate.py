@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.llm.shared import small_side, written
 
-#: Runs of letters, digits and non-ASCII characters.
-WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
+#: What stands between words, which are runs of a-z, digits and non-ASCII characters.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Document words that travel together, with the words around them, to the join.
 STRETCH = 24
 
@@ -24,7 +24,7 @@ STRETCH = 24
 def words_of(text: Column) -> Column:
     """The words of a text with A-Z in lower case; none for null."""
     lowered = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(1))
+    return F.array_remove(F.split(lowered, GAP), "")
 
 
 def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
