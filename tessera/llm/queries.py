@@ -6,12 +6,16 @@ per table, and returns one row per document, page, piece or conversation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tessera.llm.chat import conversation_digests, format_turns, read_turns, text_parts
 from tessera.llm.decontaminate import contaminated, find_passages
 from tessera.llm.exact_dedup import mark_duplicates
 from tessera.llm.labelled import labelled_sample
 from tessera.llm.language import fit_language_model, language_of
+from tessera.llm.packing import pack_documents
 from tessera.llm.quality import fit_quality_model, quality_of
 from tessera.llm.toxicity import fit_toxicity_model, toxicity_of
 
@@ -63,3 +67,19 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "passages.n_words", "passages.n_hit", F.size("passages.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """The pieces of all documents in training sequences of 2048 tokens.
+
+    The byte-level vocabulary is read from the folder in TOKENIZER_DIR unless a file is given.
+    """
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = pack_documents(read(spark, data_dir, "documents"), ranks_file)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of conversations (conv_id, turn, role, text) read back from their training text."""
+    turns = conversations.select("conv_id", "turn", "role", text_parts(F.col("text")).alias("parts"))
+    return conversation_digests(read_turns(format_turns(turns)))
