@@ -16,6 +16,7 @@ from tessera.llm.exact_dedup import mark_duplicates
 from tessera.llm.labelled import labelled_sample
 from tessera.llm.language import fit_language_model, language_of
 from tessera.llm.packing import pack_documents
+from tessera.llm.pitman_yor import score_texts
 from tessera.llm.quality import fit_quality_model, quality_of
 from tessera.llm.toxicity import fit_toxicity_model, toxicity_of
 
@@ -83,3 +84,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of conversations (conv_id, turn, role, text) read back from their training text."""
     turns = conversations.select("conv_id", "turn", "role", text_parts(F.col("text")).alias("parts"))
     return conversation_digests(read_turns(format_turns(turns)))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents; part 2 of 7 is held out from learning."""
+    return score_texts(read(spark, data_dir, "documents").withColumn("held_out", fold(7) == 2))
