@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tessera.llm.chat import conversation_digests, format_turns, read_turns, text_parts
 from tessera.llm.decontaminate import contaminated, find_passages
 from tessera.llm.exact_dedup import mark_duplicates
+from tessera.llm.jaccard_join import near_duplicates
 from tessera.llm.labelled import labelled_sample
 from tessera.llm.language import fit_language_model, language_of
 from tessera.llm.packing import pack_documents
@@ -89,3 +90,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of all documents; part 2 of 7 is held out from learning."""
     return score_texts(read(spark, data_dir, "documents").withColumn("held_out", fold(7) == 2))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of every document: five-word n-grams, similarity 0.8 or more."""
+    return near_duplicates(read(spark, data_dir, "documents"))
