@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tessera.llm.chat import conversation_digests, format_turns, read_turns, text_parts
 from tessera.llm.decontaminate import contaminated, find_passages
 from tessera.llm.exact_dedup import mark_duplicates
+from tessera.llm.html_template import extract_articles
 from tessera.llm.jaccard_join import near_duplicates
 from tessera.llm.labelled import labelled_sample
 from tessera.llm.language import fit_language_model, language_of
@@ -95,3 +96,9 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies of every document: five-word n-grams, similarity 0.8 or more."""
     return near_duplicates(read(spark, data_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    found = extract_articles(read(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
