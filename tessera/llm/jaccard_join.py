@@ -144,8 +144,12 @@ def _by_cell(rows: DataFrame, columns: list[str], work: Callable[[list[np.ndarra
     return (rows.select("cell", *columns).repartition("cell").sortWithinPartitions("cell").mapInArrow(run, schema))
 
 
-def candidate_links(sets: DataFrame, threshold: float, runs: int, choices: float, depth: int) -> DataFrame:
-    """Links `a`, `b` between the `key`s of sets whose sketches look alike enough."""
+def candidate_links(sets: DataFrame, threshold: float, runs: int, choices: float, onward_choices: float, depth: int) -> DataFrame:
+    """Links `a`, `b` between the `key`s of sets whose sketches look alike enough.
+
+    Sets in a large bucket choose `onward_choices` entries each: enough for similar sets
+    to stay together, and few enough that a large group of them is not compared over and over.
+    """
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from step(batch.column(0).to_numpy(), batch.column(1), None)
@@ -159,7 +163,7 @@ def candidate_links(sets: DataFrame, threshold: float, runs: int, choices: float
             part = np.frombuffer(b"".join(sketch.slice(at, 4096).to_pylist()), np.uint32).reshape(-1, ENTRIES)
             for run in range(runs if path is None else 1):
                 here = np.full(len(part), run + 1, np.int64) if path is None else path[at:at + 4096]
-                row, bucket = choose_paths(part, here, choices)
+                row, bucket = choose_paths(part, here, choices if path is None else onward_choices)
                 yield pa.RecordBatch.from_pydict({"key": key[at:at + 4096][row], "bucket": bucket.view(np.int64)})
 
     known = sets.select("key", "sketch")
@@ -227,7 +231,8 @@ def exact_links(sets: DataFrame, groups: DataFrame, threshold: float) -> DataFra
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: Column | str = "text", n: int = 5,
-                    threshold: float = 0.8, runs: int = 8, choices: float = 2.0, depth: int = 3) -> DataFrame:
+                    threshold: float = 0.8, runs: int = 8, choices: float = 2.0,
+                    onward_choices: float = 1.3, depth: int = 3) -> DataFrame:
     """One row for each row of `documents`: its id, `class_id`, `n_links` and `n_copies`.
 
     `class_id` is the smallest id among the texts connected by links of at least
@@ -253,7 +258,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: Colum
     rows = written(texts.mapInArrow(describe, f"id {kind}, key long, sketch binary, grams binary"), "sets")
     copies = rows.filter("key is not null").groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     sets = rows.filter("key is not null").dropDuplicates(["key"])
-    groups = components(candidate_links(sets.select("key", "sketch"), threshold, runs, choices, depth))
+    groups = components(candidate_links(sets.select("key", "sketch"), threshold, runs, choices, onward_choices, depth))
     links = written(exact_links(sets.select("key", "grams"), groups, threshold), "links")
     roots = components(links.select(F.col("root").alias("a"), F.col("key").alias("b")))
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
