@@ -15,7 +15,7 @@ from tessera.llm.exact_dedup import mark_duplicates
 from tessera.llm.jaccard_join import near_duplicates
 from tessera.llm.language import fit_language_model, language_of
 from tessera.llm.packing import pack_documents
-from tessera.llm.shared import written
+from tessera.llm.shared import identified, written
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,14 +26,16 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return mark_duplicates(docs).filter("duplicate.kept").select(*docs.columns)
+    rows = identified(docs)
+    copies = mark_duplicates(rows, carry=["_row"]).filter("not duplicate.kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of similar texts."""
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    first = near_duplicates(rows, "_row").filter("_row = class_id").select("_row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    """Keep one document of each group of similar texts."""
+    rows = identified(docs)
+    copies = near_duplicates(rows, "_row").filter("_row != class_id").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tessera.llm.shared import small_side, written
+from tessera.llm.shared import bounded_batches, small_side, written
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|button)\b.*?(?:</\1\s*>|\Z)"
@@ -147,6 +147,7 @@ def extract_articles(pages: DataFrame, least_pages: int = 10) -> DataFrame:
 
     Null and empty pages have an empty text; an input column `text` is replaced.
     """
+    bounded_batches(pages.sparkSession)
     kept = [c for c in pages.columns if c != "text"]
     hosted = pages.withColumn("_host", host_of(F.col("url")))
     templates = deduce_templates(hosted.select(F.col("_host").alias("host"), "page_id", F.col("html").cast("string").alias("html")), least_pages)

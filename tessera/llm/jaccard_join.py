@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.llm.components import components
-from tessera.llm.shared import written
+from tessera.llm.shared import bounded_batches, written
 from tessera.llm.text_arrays import flat, lower_ascii, mix, slices, span_hashes, word_spans
 
 ENTRIES = 128
@@ -253,6 +253,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: Colum
                     pa.array([s.tobytes() for s in sketch], pa.binary()),
                     pa.array([short[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())], ["id", "key", "sketch", "grams"])
 
+    bounded_batches(documents.sparkSession)
     kind = documents.schema[id_column].dataType.simpleString()
     texts = documents.select(F.col(id_column).alias("id"), (F.col(text) if isinstance(text, str) else text).cast("string").alias("text"))
     rows = written(texts.mapInArrow(describe, f"id {kind}, key long, sketch binary, grams binary"), "sets")

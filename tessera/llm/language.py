@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tessera.llm.shared import bounded_batches
 from tessera.llm.text_arrays import flat, slices
 
 BUCKETS = 4096
@@ -105,6 +106,7 @@ def fit_language_model(train: DataFrame, clusters: int = 4, sample_per_language:
     `slack` sets the rejection: a text is rejected if its cosine is below that share
     of what all but a hundredth of the training texts of its length reach.
     """
+    bounded_batches(train.sparkSession)
     train = train.select(F.col("text").cast("string").alias("text"),
                          F.col("lang").cast("string").alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in train.groupBy("lang").count().collect()}

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tessera.llm.shared import bounded_batches
 from tessera.llm.text_arrays import slices
 
 #: How the byte-level vocabulary expects texts to be split.
@@ -120,6 +121,7 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 2048,
     `documents` (columns `doc_id` and `text`) is packed once for each time it occurs.
     `ranks_file` must be readable on every executor.
     """
+    bounded_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

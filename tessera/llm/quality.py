@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tessera.llm.shared import bounded_batches
 from tessera.llm.text_arrays import flat, lower_ascii, slices, span_hashes, word_spans
 
 MEASURES = ["log_words", "word_length", "capitals", "symbols", "digits", "stops", "distinct_words",
@@ -177,6 +178,7 @@ def fit_quality_model(sample: DataFrame) -> QualityModel:
 
     The measures are taken in the tasks; only they and the labels come to the driver.
     """
+    bounded_batches(sample.sparkSession)
     rows = sample.select(_measured("text").alias("m"), F.col("label").cast("double").alias("label")).toPandas()
     values = np.array(rows["m"].tolist(), np.float64).reshape(-1, len(MEASURES))
     order = np.lexsort((*values.T, rows["label"].to_numpy()))

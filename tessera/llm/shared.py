@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.session import fresh_dir
 
@@ -21,3 +22,20 @@ def small_side(rows: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) ->
     """The rows marked for broadcast if `row_bytes` each keeps them within the limit;
     otherwise unmarked, and Spark joins them by a shuffle."""
     return F.broadcast(rows) if rows.count() * row_bytes <= limit else rows
+
+
+def identified(rows: DataFrame, name: str = "_row") -> DataFrame:
+    """The rows with a number for each that stays the same however often they are read.
+
+    Rows read from files are numbered by file and place; others are written first.
+    """
+    try:
+        return rows.withColumn(name, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return written(rows.withColumn(name, F.monotonically_increasing_id()), "rows")
+
+
+def bounded_batches(spark: SparkSession, rows: int = 1000, size: str = "4m") -> None:
+    """Hand texts to Python in small batches, since a few thousand long ones fill a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)

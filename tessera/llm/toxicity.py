@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tessera.llm.shared import bounded_batches
 from tessera.llm.text_arrays import slices
 
 #: Letters that a sign may stand for.
@@ -139,6 +140,7 @@ def fit_toxicity_model(sample: DataFrame, corpus: DataFrame, evidence: float = 1
     does not make its other words look toxic.  A word is kept if it stands in toxic
     texts so much oftener than others do that chance would do it with e^-evidence at most.
     """
+    bounded_batches(sample.sparkSession)
     letters = fit_letters(corpus)
     shared = sample.sparkSession.sparkContext.broadcast(letters)
 
