@@ -27,15 +27,16 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     rows = identified(docs)
-    copies = mark_duplicates(rows, carry=["_row"]).filter("not duplicate.kept").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    texts = rows.select("row", "document.doc_id", "document.text")
+    copies = mark_duplicates(texts, carry=["row"]).filter("not duplicate.kept").select("row")
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts."""
     rows = identified(docs)
-    copies = near_duplicates(rows, "_row").filter("_row != class_id").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = near_duplicates(rows.select("row", "document.text"), "row").filter("row != class_id").select("row")
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

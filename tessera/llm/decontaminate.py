@@ -76,10 +76,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13)
             (so_far.n + F.greatest(span.end - F.greatest(so_far.reach, span.start), F.lit(0))).alias("n"),
             F.greatest(so_far.reach, span.end).alias("reach")), lambda so_far: so_far.n)
     hits = found.groupBy("_id", "_text").agg(covered.alias("_hit"), F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("_items"))
-    rest = documents.drop("passages")
-    return (rest.withColumns({"_words": F.size(words_of(F.col("text"))), "_key": F.xxhash64("text")})
-            .join(hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left")
-            .select(*rest.columns, F.struct(
+    rest = documents.select(F.struct(*[c for c in documents.columns if c != "passages"]).alias("_document"),
+                            F.size(words_of(F.col("text"))).alias("_words"), F.xxhash64("text").alias("_key"))
+    return (rest.join(hits, F.col("_document.doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left")
+            .select("_document.*", F.struct(
                 F.col("_words").cast("long").alias("n_words"), F.coalesce("_hit", F.lit(0)).cast("long").alias("n_hit"),
                 F.coalesce("_items", F.array().cast("array<string>")).alias("items")).alias("passages")))
 

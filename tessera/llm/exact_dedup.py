@@ -52,11 +52,11 @@ def mark_duplicates(documents: DataFrame, carry: list[str] | None = None, text:
     carried = [c for c in (carry or documents.columns) if c != "duplicate"]
     plain = normalised(F.col(text))
     rows = written(documents.select(
-        *carried, F.col(id_column).alias("_id"), F.monotonically_increasing_id().alias("_row"),
+        F.struct(*carried).alias("_carried"), F.col(id_column).alias("_id"), F.monotonically_increasing_id().alias("_row"),
         F.unhex(F.sha2(plain, 256)).alias("_digest"), F.xxhash64(plain).alias("_check"),
         F.octet_length(plain).alias("_length"), F.coalesce(F.length(text), F.lit(0)).alias("_chars")), "digests")
     best = merge_runs(rows)
-    return rows.join(best, _KEY).select(*carried, F.struct(
+    return rows.join(best, _KEY).select("_carried.*", F.struct(
         F.col("_best.id").alias("keep_id"), F.col("_size").alias("group_size"),
         (F.col("_row") == F.col("_best.row")).alias("kept"),
         F.lower(F.hex("_digest")).alias("text_sha256")).alias("duplicate"))

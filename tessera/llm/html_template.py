@@ -149,13 +149,12 @@ def extract_articles(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     """
     bounded_batches(pages.sparkSession)
     kept = [c for c in pages.columns if c != "text"]
-    hosted = pages.withColumn("_host", host_of(F.col("url")))
-    templates = deduce_templates(hosted.select(F.col("_host").alias("host"), "page_id", F.col("html").cast("string").alias("html")), least_pages)
-    templates = written(templates.withColumnRenamed("host", "_host").withColumnRenamed("tokens", "_tokens"), "templates")
+    hosted = pages.select(F.struct(*pages.columns).alias("page"), host_of(F.col("url")).alias("host"))
+    templates = written(deduce_templates(hosted.select("host", "page.page_id", F.col("page.html").cast("string").alias("html")), least_pages), "templates")
 
     @F.arrow_udf("string")
     def extract(sources: pa.Array, tokens: pa.Array) -> pa.Array:
         return pa.array([article_text(s, set(t or ())) for s, t in zip(sources.to_pylist(), tokens.to_pylist())], pa.string())
 
-    return (hosted.join(small_side(templates, 2048), "_host", "left")
-            .select(*kept, extract(F.col("html").cast("string"), F.col("_tokens")).alias("text")))
+    return (hosted.join(small_side(templates, 2048), "host", "left")
+            .select(*[F.col("page")[c].alias(c) for c in kept], extract(F.col("page.html").cast("string"), F.col("tokens")).alias("text")))

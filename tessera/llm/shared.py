@@ -24,15 +24,15 @@ def small_side(rows: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) ->
     return F.broadcast(rows) if rows.count() * row_bytes <= limit else rows
 
 
-def identified(rows: DataFrame, name: str = "_row") -> DataFrame:
-    """The rows with a number for each that stays the same however often they are read.
+def identified(rows: DataFrame) -> DataFrame:
+    """`row`, a number that stays the same however often a row is read, and `document`, the row itself.
 
     Rows read from files are numbered by file and place; others are written first.
     """
     try:
-        return rows.withColumn(name, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        return rows.select(F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row"), F.struct(*rows.columns).alias("document"))
     except AnalysisException:
-        return written(rows.withColumn(name, F.monotonically_increasing_id()), "rows")
+        return written(rows.select(F.monotonically_increasing_id().alias("row"), F.struct(*rows.columns).alias("document")), "rows")
 
 
 def bounded_batches(spark: SparkSession, rows: int = 1000, size: str = "4m") -> None:
