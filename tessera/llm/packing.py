@@ -37,7 +37,7 @@ Piece = tuple[int, int, bytes, int]
 class Encoder(dict):
     """Token ids (little-endian 32-bit) of texts; the ids of `" " + word` are kept by word."""
 
-    def __init__(self, ranks_file: str, size: int = 400_000):
+    def __init__(self, ranks_file: str, size: int = 100_000):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.plain = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
