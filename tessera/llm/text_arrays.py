@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text and rows worked on at a time inside a task; a longer text is worked on alone.
-SLICE_BYTES = 1 << 20
-SLICE_ROWS = 512
+SLICE_BYTES = 1 << 19
+SLICE_ROWS = 256
 
 _rng = np.random.default_rng(7)
 _BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -37,6 +37,7 @@ def slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES,
         stop = min(max(stop, at + 1), at + max_rows)
         yield at, texts.slice(at, stop - at)
         at = stop
+    pa.default_memory_pool().release_unused()
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
