@@ -34,6 +34,10 @@ def _sql(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+#: Terms of the tail's continued fraction, exact to double precision from |x| = 4 on.
+NORMAL_TAIL_TERMS = 60
+
+
 def normal_cdf(x: Column | str) -> Column:
     """Standard normal CDF of a DOUBLE column; NULL in, NULL out."""
     x = _sql(x).cast("double")
@@ -46,9 +50,12 @@ def normal_cdf(x: Column | str) -> Column:
         lambda acc: acc["total"],
     )
     density = F.exp(-x * x / 2) / F.sqrt(F.lit(2 * 3.141592653589793))
+    # Far out the series cancels, so the tail comes from its continued fraction.
+    tail = density / F.aggregate(F.sequence(F.lit(NORMAL_TAIL_TERMS), F.lit(1), F.lit(-1)), F.abs(x),
+                                 lambda below, n: F.abs(x) + n / below)
     return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("double"))
-            .when(x > 9, F.lit(1.0))
-            .when(x < -9, F.lit(0.0))
+            .when(x > 4, 1 - tail)
+            .when(x < -4, tail)
             .otherwise(F.lit(0.5) + density * series))
 
 

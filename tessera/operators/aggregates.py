@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from tessera.operators.relational import range_chunks
+
 
 def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -64,12 +66,8 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     by = list(by)
     counted = (df.filter(F.col(value).isNotNull())
                .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_m")))
-    n_parts = partitions or counted.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (counted.repartitionByRange(int(n_parts), *by, value)
-              .sortWithinPartitions(*by, value)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id()))
-    chunk = Window.partitionBy("_pid", *by).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = range_chunks(counted, [*by, value], partitions)
+    chunk = Window.partitionBy("_pid", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_upto", F.sum("_m").over(chunk))
     chunk_sizes = local.groupBy("_pid", *by).agg(F.sum("_m").alias("_size"))
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

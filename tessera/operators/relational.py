@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 
 def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -134,6 +136,17 @@ def first_match(left: DataFrame, catalog: DataFrame, left_keys: Sequence[str],
     return keyed.join(best, on=norm, how="left").drop(*norm)
 
 
+def range_chunks(df: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """The rows in sorted ranges, each with its range's number as ``_pid``.
+
+    Spark samples the boundaries of the ranges anew whenever it plans them, so the
+    numbered rows are checkpointed once and every later step reads the same ranges.
+    """
+    checkpoint_root(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id()).checkpoint()
+
+
 def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", start: int | Column = 1,
                partitions: int | None = None) -> DataFrame:
     """Dense, repeatable surrogate keys start, start+1, ... in ``order_by`` order.
@@ -144,9 +157,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", start:
     (one row per partition).  ``start`` may be a Column such as a scalar
     subquery (the next free key of an existing table).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_by)
-              .withColumn("_pid", F.spark_partition_id()))
+    ranged = range_chunks(df, order_by, partitions)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
@@ -190,8 +201,7 @@ def row_number_within(df: DataFrame, by: Sequence[str], order_by: Sequence[str],
     of the group's earlier chunks (a table of one row per chunk).
     """
     by, order_by = list(by), list(order_by)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *by, *order_by).withColumn("_pid", F.spark_partition_id())
+    ranged = range_chunks(df, [*by, *order_by], partitions)
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_pid", *by).orderBy(*order_by)))
     sizes = ranged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_size"))

@@ -180,7 +180,9 @@ def ols_by_group(df: DataFrame, by: Sequence[str], y: str, x: str) -> DataFrame:
     n = F.col("n").cast("double")
     slope = F.when((F.col("n") >= 2) & (F.col("_sxx") > 0), F.col("_sxy") / F.col("_sxx"))
     g = g.withColumn("slope", slope).withColumn("intercept", F.col("_my") - F.col("slope") * F.col("_mx"))
-    ssr = F.greatest(F.col("_syy") - F.col("slope") * F.col("_sxy"), F.lit(0.0))
+    # What a perfect fit leaves is rounding: far below the total in relation.
+    left = F.col("_syy") - F.col("slope") * F.col("_sxy")
+    ssr = F.when(left > 1e-12 * F.col("_syy"), left).otherwise(0.0)
     s2 = F.when(F.col("n") >= 3, ssr / (n - 2))
     g = g.withColumn("_s2", F.when(F.col("slope").isNotNull(), s2))
     g = g.withColumn("se_slope", F.sqrt(F.col("_s2") / F.col("_sxx")))

@@ -126,7 +126,7 @@ def conversion_ztest_by_country(spark: SparkSession, data_dir: str, alpha: float
 def bootstrap(cleaned: DataFrame, replicates: int = 10000, seed: int = 42) -> DataFrame:
     counts = arm_counts(cleaned, "landing_page", "converted", OLD_PAGE, NEW_PAGE).cache()
     observed = counts.select(
-        (F.col("conv_new") / F.col("n_new") - F.col("conv_old") / F.col("n_old")).alias("d"))
+        (F.try_divide("conv_new", "n_new") - F.try_divide("conv_old", "n_old")).alias("d"))
     observed_diff = observed.first()["d"]
     diffs = bootstrap_null_diffs(counts, replicates, seed)
     counts.unpersist()
@@ -206,11 +206,11 @@ def experiment_report(spark: SparkSession, data_dir: str, alpha: float = 0.05,
     def odds(s, n):
         return F.col(s) / (F.col(n) - F.col(s))
 
-    effect = F.when((F.col("conv_old") > 0) & (F.col("conv_new") > 0)
-                    & (F.col("conv_old") < F.col("n_old")) & (F.col("conv_new") < F.col("n_new")),
-                    F.log(odds("conv_new", "n_new") / odds("conv_old", "n_old")))
-    se = F.sqrt(1.0 / F.col("conv_new") + 1.0 / (F.col("n_new") - F.col("conv_new"))
-                + 1.0 / F.col("conv_old") + 1.0 / (F.col("n_old") - F.col("conv_old")))
+    estimable = ((F.col("conv_old") > 0) & (F.col("conv_new") > 0)
+                 & (F.col("conv_old") < F.col("n_old")) & (F.col("conv_new") < F.col("n_new")))
+    effect = F.when(estimable, F.log(odds("conv_new", "n_new") / odds("conv_old", "n_old")))
+    se = F.when(estimable, F.sqrt(1.0 / F.col("conv_new") + 1.0 / (F.col("n_new") - F.col("conv_new"))
+                                  + 1.0 / F.col("conv_old") + 1.0 / (F.col("n_old") - F.col("conv_old"))))
     boot = bootstrap(cleaned, replicates, seed).select("p_value").first()["p_value"]
     report = tests.select(
         "segment", "n_old", "n_new", "conv_old", "conv_new", "p_old", "p_new",

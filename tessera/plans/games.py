@@ -9,6 +9,7 @@ line-ups).  Loads are insert-if-absent, so reruns add nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,12 +88,25 @@ def _publish(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _load_absent(incoming: DataFrame, path: str, key: str) -> DataFrame:
+    """Append to the table at ``path`` the rows whose key it lacks; make the table if there is none."""
+    spark = incoming.sparkSession
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = _empty_like(spark, incoming)
+    fresh = incoming.dropDuplicates([key]).join(stored.select(key), key, "left_anti")
+    fresh.select(*incoming.columns).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def game_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the game table: one row per game with its derived key, day flag
     and game facts; games already present are kept as they are."""
     incoming = games_table(read_input(spark, data_dir, "game_log"))
-    loaded = load_games(_empty_like(spark, incoming), read_input(spark, data_dir, "game_log"))
-    return _publish(loaded, target or fresh_dir(spark, "game"))
+    return _load_absent(incoming, target or fresh_dir(spark, "game"), "game_id")
 
 
 def team_appearances(log: DataFrame) -> DataFrame:
@@ -136,8 +150,9 @@ def person_appearances(log: DataFrame) -> DataFrame:
             player = f"{side}_player_{slot}_id"
             entries.append(entry(player, F.col(f"{side}_name"), f"O{slot}"))
             entries.append(entry(player, F.col(f"{side}_name"), coded("D", F.col(f"{side}_player_{slot}_def_pos"))))
-    rows = g.select("game_id", F.inline(F.array(*entries)))
-    return rows.filter(F.col("person_id").isNotNull()).select(*APPEARANCE_COLUMNS).distinct()
+    # A person can hold one role twice in a game's row, never across games.
+    rows = g.select("game_id", F.inline(F.array_distinct(F.array(*entries))))
+    return rows.filter(F.col("person_id").isNotNull()).select(*APPEARANCE_COLUMNS)
 
 
 def person_appearance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -158,8 +173,7 @@ def persons(codes: DataFrame) -> DataFrame:
 def person_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Person lookup loaded insert-if-absent: one row per person code."""
     incoming = persons(read_input(spark, data_dir, "person_codes"))
-    loaded = insert_ignore(_empty_like(spark, incoming), incoming, ["person_id"])
-    return _publish(loaded, target or fresh_dir(spark, "person"))
+    return _load_absent(incoming, target or fresh_dir(spark, "person"), "person_id")
 
 
 def appearance_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

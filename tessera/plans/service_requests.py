@@ -76,19 +76,15 @@ def _template(spark: SparkSession, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- extraction
 
-def extract_window(requests: DataFrame, start: str, end: str, cap: int | None = None) -> DataFrame:
+def extract_window(requests: DataFrame, start: str, end: str) -> DataFrame:
     """Rows closed on a calendar date from ``start`` through ``end``.
 
     Written as a half-open timestamp range so the bounds reach the Parquet
-    scan as pushed filters.  ``cap`` reproduces an extract limited to a
-    number of records (earliest closes first); by default nothing is capped.
+    scan as pushed filters.
     """
     lo = F.lit(start).cast("date").cast("timestamp_ntz")
     hi = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")
-    rows = requests.filter((F.col("closed_date") >= lo) & (F.col("closed_date") < hi))
-    if cap is not None:
-        rows = rows.orderBy("closed_date", "unique_id", "extracted_at").limit(cap)
-    return rows
+    return requests.filter((F.col("closed_date") >= lo) & (F.col("closed_date") < hi))
 
 
 def service_extract_window(spark: SparkSession, data_dir: str, start_date: str = "2024-03-01",
@@ -193,6 +189,7 @@ def full_load(spark: SparkSession, rows: DataFrame, warehouse: Warehouse) -> int
     """Rebuild every table from all landed records and publish them."""
     dims = {name: build_dimension(rows, d, ORDER, _template(spark, name)) for name, d in DIMS.items()}
     version = warehouse.new_version()
+    version.previous = {}  # nothing of the earlier tables stays
     staged = version.stage(dims)
     current = keep_last(rows, "unique_id", ["extracted_at"])
     version.stage_buckets(FACT, resolve_fact(current, staged), "service_request_id")

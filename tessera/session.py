@@ -46,8 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or a folder set through
-    ``SparkContext.setCheckpointDir``).  When neither is set, a private scratch
-    folder is created and registered, so single-machine runs work too.
+    ``SparkContext.setCheckpointDir``).  When neither is set, a session on one
+    machine gets a private scratch folder, and one on a cluster an error, since
+    executors cannot see each other's local folders.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -58,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     scratch = tempfile.mkdtemp(prefix="tessera-")
     sc.setCheckpointDir(scratch)
     return sc.getCheckpointDir().rstrip("/")
