@@ -108,7 +108,7 @@ def deduce_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
             hosts, tokens, vectors, places = [], [], [], []
             for host, page_id, source in zip(*(c.to_pylist() for c in batch.columns)):
                 page = parse(source or "")
-                found = [_token("tag", t) for t in page.tags] + [_token("text", b[0]) for b in page.blocks]
+                found = [_token("tag", t) for t in page.tags] + [_token("text", text) for text, _, inside in page.blocks if not inside]
                 for token, n in Counter([*found, 0]).items():
                     hosts.append(host)
                     tokens.append(token)
@@ -132,12 +132,13 @@ def deduce_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
 def article_text(source: str | None, template: set[int]) -> str:
     """The text in a page's open slots, one line for each block.
 
-    A page with an article or main element has its slots there.  If the template covers
-    all of the text, as when a host's pages are copies of each other, the text is kept.
+    A page with an article or main element has its slots there, and no text in them counts
+    as the template's.  If the template covers all of the text, as when a host's pages are
+    copies of each other, the text is kept.
     """
     blocks = parse(source or "").blocks
     if any(inside for _, _, inside in blocks):
-        blocks = [b for b in blocks if b[2]]
+        return "\n".join(text for text, aside, inside in blocks if inside and not aside)
     texts = [text for text, aside, _ in blocks if not aside]
     return "\n".join([t for t in texts if _token("text", t) not in template] if template else texts) or "\n".join(texts)
 

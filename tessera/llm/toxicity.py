@@ -157,7 +157,7 @@ def fit_toxicity_model(sample: DataFrame, corpus: DataFrame, evidence: float = 1
 
     texts = sample.groupBy("text").agg(F.max("label").alias("label"))
     standing = (texts.select("label", F.explode(places("text")).alias("p"))
-                .groupBy("p.word", "p.after").agg(F.max("label").alias("label")))
+                .groupBy("p.word", "p.after").agg((F.avg("label") > 0.5).cast("int").alias("label")))
     counts = standing.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
     sizes = texts.agg(F.count("*").alias("all"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     base = min(max((sizes["toxic"] + 1) / (sizes["all"] + 2), 1e-6), 0.5)
