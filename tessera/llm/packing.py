@@ -11,7 +11,6 @@ sequences of power-of-two length, which need no padding.
 from __future__ import annotations
 
 import base64
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,41 +27,16 @@ from tessera.llm.text_arrays import slices
 
 #: How the byte-level vocabulary expects texts to be split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A blank beside other white space is tokenised together with it, so such texts are not cut at blanks.
-_BLANKS = re.compile(r" \s|\s ")
 
 Piece = tuple[int, int, bytes, int]
 
 
-class Encoder(dict):
-    """Token ids (little-endian 32-bit) of texts; the ids of `" " + word` are kept by word."""
-
-    def __init__(self, ranks_file: str, size: int = 100_000):
-        with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.plain = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.size = size
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.plain.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.size:
-            self.clear()
-        self[word] = found = self.ids(" " + word)
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if _BLANKS.search(text):
-            return self.ids(text)
-        first, *words = text.split(" ")
-        return self.ids(first) + b"".join(map(self.__getitem__, words))
-
-
 @lru_cache(1)
-def _encoder(ranks_file: str) -> Encoder:
-    """One encoder for all tasks of a Python worker."""
-    return Encoder(ranks_file)
+def _encoding(ranks_file: str) -> tiktoken.Encoding:
+    """One encoding for all tasks of a Python worker."""
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def cut(tokens: int, capacity: int, waste: float = 0.01) -> list[int]:
@@ -125,7 +99,7 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 2048,
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(ranks_file), np.array([end_id], "<u4").tobytes()
+        encoding, end = _encoding(ranks_file), np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 33
 
         def encoded() -> Iterator[tuple[int, bytes]]:
@@ -133,7 +107,7 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 2048,
                 ids = batch.column(0).to_pylist()
                 for at, part in slices(batch.column(1)):
                     for k, text in enumerate(part.to_pylist()):
-                        yield ids[at + k], encoder.encode(text) + end
+                        yield ids[at + k], np.array(encoding.encode_ordinary(text), "<u4").tobytes() + end
 
         rows: list[tuple] = []
         for number, sequence in enumerate(pack(encoded(), capacity)):
