@@ -111,6 +111,28 @@ def conversion_ztest(spark: SparkSession, data_dir: str, alpha: float = 0.05) ->
     return ztest(_clean(spark, data_dir), alpha)
 
 
+def daily_test(cleaned: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The z-test on all exposures up to each day, with the number of days in a
+    row, ending with this one, on which the new page wins.
+
+    Exposures are first counted per day, so the running totals are over one row a day.
+    """
+    days = arm_counts(cleaned.select(F.to_date("timestamp").alias("date"), "landing_page", "converted")
+                      .filter(F.col("date").isNotNull()), "landing_page", "converted", OLD_PAGE, NEW_PAGE, "date")
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = days.select("date", *[F.sum(c).over(so_far).alias(c) for c in ["n_old", "n_new", "conv_old", "conv_new"]])
+    tested = proportion_ztest(totals, alpha).select("date", "n_old", "n_new", "conv_old", "conv_new", "z", "p_value", "reject")
+    rejected = F.coalesce("reject", F.lit(False))
+    runs = tested.withColumn("_run", F.count_if(~rejected).over(so_far))
+    in_run = Window.partitionBy("_run").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return runs.withColumn("days_rejecting", F.count_if(rejected).over(in_run)).drop("_run")
+
+
+def experiment_daily_test(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """The experiment followed day by day: the test so far and how long the new page has been winning."""
+    return daily_test(_clean(spark, data_dir), alpha)
+
+
 def with_countries(cleaned: DataFrame, countries: DataFrame) -> DataFrame:
     """Each cleaned exposure once per matching country row; users without a
     country drop out."""
@@ -354,3 +376,15 @@ SELECT a.country, e.landing_page, count(*) AS rows, CAST(sum(e.converted) AS BIG
 FROM ({EXPERIMENT_CLEAN_EXPOSURES_SQL}) e JOIN ab_countries a USING (user_id)
 GROUP BY a.country, e.landing_page
 """
+
+
+# Reference SQL (DuckDB) for the daily test.
+EXPERIMENT_DAILY_TEST_SQL = f"""
+WITH e AS ({EXPERIMENT_CLEAN_EXPOSURES_SQL}),
+d AS (SELECT DISTINCT CAST("timestamp" AS DATE) AS date FROM e WHERE "timestamp" IS NOT NULL),
+t AS ({_ztest_sql("SELECT d.date, e.landing_page, e.converted FROM d JOIN e ON CAST(e.timestamp AS DATE) <= d.date", "date")}),
+r AS (SELECT *, count(*) FILTER (WHERE reject IS NOT TRUE) OVER (ORDER BY date) AS run FROM t)
+SELECT date, n_old, n_new, conv_old, conv_new, z, p_value, reject,
+       count(*) FILTER (WHERE reject) OVER (PARTITION BY run ORDER BY date) AS days_rejecting
+FROM r
+"""

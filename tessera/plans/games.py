@@ -233,25 +233,29 @@ def normalized_tables(log: DataFrame, codes: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# Foreign keys of the normalised tables: column, and the table whose key of that name it points to.
+FOREIGN_KEYS = {
+    "person_appearance": [("person_id", "person"), ("appearance_type_id", "appearance_type"), ("game_id", "game"),
+                          ("team_id", "team")],
+    "team_appearance": [("game_id", "game"), ("team_id", "team"), ("league_id", "league")],
+    "game": [("park_id", "park")],
+    "team": [("league_id", "league")],
+}
+
+
+def broken_keys(tables: dict[str, DataFrame], name: str) -> dict[str, int]:
+    """Per foreign key of a table, the rows that point to no row of the other table."""
+    return {key: orphans(tables[name], tables[parent], key, key).count() for key, parent in FOREIGN_KEYS.get(name, [])}
+
+
 def game_log_normalize(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the eight normalised tables and report, per table, its rows and
-    the rows breaking its foreign keys (persons and types of appearances,
-    games of both appearance tables)."""
+    how often a row breaks one of its foreign keys."""
     root = target or fresh_dir(spark, "game-log-normalized")
     tables = normalized_tables(read_input(spark, data_dir, "game_log"),
                                read_input(spark, data_dir, "person_codes"))
     written = {name: _publish(df, f"{root}/{name}") for name, df in tables.items()}
-    checks = {
-        "person_appearance": [orphans(written["person_appearance"], written["person"], "person_id", "person_id"),
-                              orphans(written["person_appearance"], written["appearance_type"],
-                                      "appearance_type_id", "appearance_type_id"),
-                              orphans(written["person_appearance"], written["game"], "game_id", "game_id")],
-        "team_appearance": [orphans(written["team_appearance"], written["game"], "game_id", "game_id")],
-    }
-    rows = []
-    for name, df in written.items():
-        broken = sum(c.count() for c in checks.get(name, []))
-        rows.append((name, df.count(), broken))
+    rows = [(name, df.count(), sum(broken_keys(written, name).values())) for name, df in written.items()]
     return spark.createDataFrame(rows, "table_name string, rows long, broken_keys long")
 
 

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.scalar import case
 from tessera.functions.text import DEFAULT_STOP_WORDS, remove_stopwords, tokenize
-from tessera.operators.relational import top_k
+from tessera.operators.relational import top_k, top_k_per_group
 from tessera.session import fresh_dir
 from tessera.sources.files import read_text, write_text
 from tessera.sources.tables import read_input
@@ -74,13 +75,13 @@ SENDERS = {1: "me", 0: "other"}
 def words_by_sender(spark: SparkSession, data_dir: str, k: int = 20,
                     stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """Most frequent words of the phone owner and of the other party, apart."""
-    msgs = read_input(spark, data_dir, "messages")
-    out = None
-    for flag, label in SENDERS.items():
-        part = term_frequencies(msgs.filter(F.col("is_from_me") == flag), k, stop_words)
-        part = part.select(F.lit(label).alias("sender"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    msgs = read_input(spark, data_dir, "messages").filter(F.col("is_from_me").isin(list(SENDERS)))
+    counts = token_counts(msgs, stop_words, by=["is_from_me"])
+    totals = counts.groupBy("is_from_me").agg(F.sum("count").alias("_total"))
+    top = top_k_per_group(counts, "is_from_me", k, _rank_order(), "rank").join(totals, "is_from_me")
+    sender = case([(F.col("is_from_me") == flag, label) for flag, label in SENDERS.items()], None)
+    return top.select(sender.alias("sender"), F.col("rank").cast("int"), "token", "count",
+                      (F.col("count") / F.col("_total")).alias("share"))
 
 
 def message_tokens(spark: SparkSession, data_dir: str,

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import keep_last
-from tessera.operators.warehouse import (BROADCAST_MAX_ROWS, UNKNOWN_ID, Dimension, Warehouse,
-                                         build_dimension, lookup, upsert_dimension, upsert_rows)
+from tessera.operators.warehouse import (UNKNOWN_ID, Dimension, Warehouse, build_dimension, lookup,
+                                         upsert_dimension, upsert_rows)
 from tessera.session import fresh_dir
 from tessera.sources.landing import (RUN_COLUMNS, land_runs, read_landed, with_run_columns)
 from tessera.sources.schemas import SERVICE_REQUESTS
@@ -147,16 +147,6 @@ def _empty_dims(spark: SparkSession) -> dict[str, DataFrame]:
     return {name: _template(spark, name) for name in DIMS}
 
 
-def dimension_sizes(dims: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of the dimensions, in one job (the broadcast size check)."""
-    counts = None
-    for name, df in dims.items():
-        c = df.select(F.lit(name).alias("name"), F.lit(1).alias("one")).groupBy("name").agg(F.count("one").alias("n"))
-        counts = c if counts is None else counts.unionByName(c)
-    found = {r["name"]: r["n"] for r in counts.collect()} if counts is not None else {}
-    return {name: found.get(name, 0) for name in dims}
-
-
 def resolve_fact(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows from request versions: dimension IDs by natural key, -1 for
     NULL or unknown keys; the lot number is its own key."""
@@ -164,10 +154,9 @@ def resolve_fact(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
                      F.col("open_data_channel_type").alias("submission_channel"),
                      lot_number().alias("_bbl"), "created_date", "closed_date",
                      "resolution_action_updated_date", "resolution_description", "extracted_at")
-    sizes = dimension_sizes(dims)
     for name in ["dim_complaint_type", "dim_agency", "dim_status", "dim_submission_channel"]:
         d = DIMS[name]
-        df = lookup(df, dims[name], d.key_col, d.id_col, sizes[name])
+        df = lookup(df, dims[name], d.key_col, d.id_col)
     df = df.withColumn("bbl_id", F.coalesce(F.col("_bbl"), F.lit(UNKNOWN_ID)).cast("long"))
     return df.select(*[c.split(" ")[0] for c in FACT_SCHEMA.split(", ")])
 
@@ -175,12 +164,9 @@ def resolve_fact(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 def resolved(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The fact with each dimension ID replaced by its member's natural key."""
     out = fact
-    sizes = dimension_sizes({n: dims[n] for n in dims if n != "dim_location"})
     for name in ["dim_complaint_type", "dim_agency", "dim_status", "dim_submission_channel"]:
         d = DIMS[name]
         keys = dims[name].select(F.col(d.id_col).alias("_id"), F.col(d.key_col).alias(d.key_col))
-        if sizes[name] <= BROADCAST_MAX_ROWS:
-            keys = F.broadcast(keys)
         out = out.join(keys, out[d.id_col] == keys["_id"], "left").drop("_id")
     return out.select(*RESOLVED_COLUMNS)
 
@@ -243,9 +229,13 @@ def production_fact(warehouse: Warehouse) -> DataFrame:
 
 
 def _landed_warehouse(spark: SparkSession, data_dir: str, purpose: str):
-    """Land every run, then load the landed records into the raw layer."""
+    """Land every run as extracted, then load the landed records into the raw layer.
+
+    A request's earlier versions within a run stay, since they can hold dimension
+    members that its last version lacks.
+    """
     root = fresh_dir(spark, purpose)
-    land(spark, data_dir, f"{root}/landing")
+    land_runs(with_run_columns(read_input(spark, data_dir, "service_requests"), "extracted_at"), f"{root}/landing")
     wh = Warehouse(spark, f"{root}/warehouse")
     return root, wh.load_raw(read_runs(spark, f"{root}/landing")), wh
 
@@ -258,11 +248,33 @@ def service_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return production_fact(wh)
 
 
+def fact_by_month(fact: DataFrame) -> DataFrame:
+    """Requests opened and closed per calendar month and complaint type."""
+    def event(column: str, opened: int) -> Column:
+        return F.struct(F.trunc(column, "month").alias("month"), F.lit(opened).alias("opened"), F.lit(1 - opened).alias("closed"))
+
+    events = fact.select("complaint_type", F.inline(F.array(event("created_date", 1), event("closed_date", 0))))
+    return (events.filter(F.col("month").isNotNull()).groupBy("month", "complaint_type")
+            .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")))
+
+
+def service_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly openings and closings per complaint type, from the published fact of a full load."""
+    _, rows, wh = _landed_warehouse(spark, data_dir, "service-by-month")
+    full_load(spark, rows, wh)
+    return fact_by_month(production_fact(wh))
+
+
 def with_batches(rows: DataFrame) -> DataFrame:
-    """Batch date and ledger key of landed rows (one batch per run date)."""
-    day = F.make_date("year", "month", "day")
-    return rows.withColumn("batch_date", day).withColumn(
-        "batch_key", F.concat(F.lit("run-"), day.cast("string")))
+    """Batch date and ledger key of landed rows (one batch per run date).
+
+    The key holds a sum of the rows' hashes, so a run landed again unchanged is
+    known and a corrected one is a new batch.
+    """
+    dated = rows.withColumn("batch_date", F.make_date("year", "month", "day"))
+    content = dated.groupBy("batch_date").agg(F.sum(F.xxhash64(*SOURCE_COLUMNS).cast("decimal(20,0)")).alias("_content"))
+    return (dated.join(content, "batch_date")
+            .withColumn("batch_key", F.concat_ws("-", F.lit("run"), "batch_date", "_content")).drop("_content"))
 
 
 def service_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,6 +403,15 @@ FROM ({_LATEST_SQL})
 SERVICE_INCREMENTAL_LOAD_SQL = SERVICE_FULL_LOAD_SQL
 SERVICE_STREAM_LOAD_SQL = SERVICE_FULL_LOAD_SQL
 
+# Reference SQL (DuckDB) for the monthly report.
+SERVICE_FACT_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, complaint_type,
+       CAST(sum(opened) AS BIGINT) AS opened, CAST(sum(1 - opened) AS BIGINT) AS closed
+FROM (SELECT complaint_type, created_date AS day, 1 AS opened FROM ({SERVICE_FULL_LOAD_SQL})
+      UNION ALL SELECT complaint_type, closed_date, 0 FROM ({SERVICE_FULL_LOAD_SQL}))
+WHERE day IS NOT NULL GROUP BY ALL
+"""
+
 
 # ---------------------------------------------------------------- analysis
 

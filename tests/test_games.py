@@ -74,3 +74,19 @@ def test_normalize_keys_hold_except_missing_persons(spark, sf001):
     assert report["team_appearance"].broken_keys == 0
     orphans = gm.appearance_orphans(spark, sf001).count()
     assert report["person_appearance"].broken_keys == orphans
+
+
+def test_each_broken_key_is_counted(spark):
+    def one(schema, *values):
+        return spark.createDataFrame([values], schema)
+
+    tables = {
+        "person": one("person_id string", "p"), "appearance_type": one("appearance_type_id string", "MM"),
+        "park": one("park_id string", "a"), "league": one("league_id string", "NL"),
+        "team": one("team_id string, league_id string", "ABC", "none"),
+        "game": one("game_id string, park_id string", "g", "none"),
+        "team_appearance": one("game_id string, team_id string, league_id string", "none", "none", "none"),
+        "person_appearance": one("game_id string, team_id string, person_id string, appearance_type_id string", *["none"] * 4),
+    }
+    for name, keys in gm.FOREIGN_KEYS.items():
+        assert gm.broken_keys(tables, name) == {key: 1 for key, _ in keys}
