@@ -265,13 +265,17 @@ def service_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_by_month(production_fact(wh))
 
 
+def with_batch_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_date", F.make_date("year", "month", "day"))
+
+
 def with_batches(rows: DataFrame) -> DataFrame:
     """Batch date and ledger key of landed rows (one batch per run date).
 
     The key holds a sum of the rows' hashes, so a run landed again unchanged is
     known and a corrected one is a new batch.
     """
-    dated = rows.withColumn("batch_date", F.make_date("year", "month", "day"))
+    dated = with_batch_date(rows)
     content = dated.groupBy("batch_date").agg(F.sum(F.xxhash64(*SOURCE_COLUMNS).cast("decimal(20,0)")).alias("_content"))
     return (dated.join(content, "batch_date")
             .withColumn("batch_key", F.concat_ws("-", F.lit("run"), "batch_date", "_content")).drop("_content"))

@@ -166,5 +166,38 @@ def test_stream_restart_equals_full_load(spark, sf0001, scratch):
     assert after == before
 
 
+def test_corrected_runs_and_new_streams_are_loaded(spark, scratch):
+    from tessera.sources.landing import land_runs
+    t = dt.datetime
+
+    def run(unique_id, status, day):
+        return sr.run_records(_rows(spark, [{"unique_id": unique_id, "created_date": t(2024, 1, 1), "status": status,
+                                             "extracted_at": t(2024, 1, day)}]))
+
+    def statuses():
+        return {r.service_request_id: r.status for r in sr.production_fact(wh).collect()}
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    land_runs(run("1", "Open", 2), f"{scratch}/a")
+    stream_load(spark, f"{scratch}/a", wh, f"{scratch}/first")
+    land_runs(run("2", "Open", 3), f"{scratch}/b")
+    stream_load(spark, f"{scratch}/b", wh, f"{scratch}/second")
+    assert statuses() == {"1": "Open", "2": "Open"}
+    land_runs(run("1", "Closed", 2), f"{scratch}/a")
+    sr.load_batches(spark, sr.with_batches(sr.read_runs(spark, f"{scratch}/a")), wh, "batch_date", "batch_key")
+    assert statuses() == {"1": "Closed", "2": "Open"}
+
+
+def test_full_load_keeps_members_of_earlier_versions(spark, scratch):
+    """An agency that a request had earlier on the same day is still a member."""
+    t = dt.datetime
+    _rows(spark, [{"unique_id": "1", "created_date": t(2024, 1, 1), "agency": agency, "extracted_at": t(2024, 1, 2, hour)}
+                  for hour, agency in enumerate("AB")]).write.parquet(f"{scratch}/service_requests.parquet")
+    _, rows, wh = sr._landed_warehouse(spark, scratch, "full-load-members")
+    sr.full_load(spark, rows, wh)
+    assert {r.agency for r in wh.table("dim_agency").collect()} == {"A", "B", "Unknown"}
+    assert [r.agency for r in sr.production_fact(wh).collect()] == ["B"]
+
+
 def test_registered_stream_query(spark, sf0001):
     assert_same(service_stream_load(spark, sf0001), sr.SERVICE_FULL_LOAD_SQL, sf0001)
