@@ -1,11 +1,15 @@
 """Article text of web pages, by deducing the template that a host's pages share.
 
-Tags and text blocks that occur equally often on every page of a host, page by page,
-form an equivalence class: they were put there by the host's template.  The class that
-covers the most pages is the template's frame, and other classes belong to it if they
-nest inside it.  What the template leaves open are its slots.  Slots inside menus,
-headers, footers, side bars, notices, adverts, forms and comments are dropped, and the
-others hold the article.
+Elements and text blocks are told apart by their place in the page.  Those that occur
+on the same pages form an equivalence class: they were put there by the host's
+template.  The class that covers the most pages is the template's frame, and other
+classes belong to it if they nest inside it and stand on nearly all pages.
+
+The elements of the template are its slots, each with the text that no smaller one
+holds.  A slot that has only the template's own text on a page is dropped, whatever its
+name.  Among the open slots, names choose: menus, headers, footers, side bars, notices,
+adverts, forms and comments are left out, and a page with an article or main element
+has its text there.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -27,10 +32,13 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[/!?a-zA-Z][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _SPACE = re.compile(r"\s+")
+_NUMBER = re.compile(r"\d+")
 
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param", "source", "track"}
+#: Elements that belong to the text of a slot and open none of their own, unless they are named.
+FLOW = {"blockquote", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre", "tbody", "td", "th", "thead", "tr"}
 #: Elements, and words in an element's class, id or role, whose content is not the article.
 ASIDE_TAGS = {"aside", "dialog", "footer", "form", "head", "header", "menu", "nav", "title"}
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
@@ -39,24 +47,51 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "subscribe", "toolbar", "widget"}
 
 
+class Block(NamedTuple):
+    """A text block, the number of the element it stands in, and whether it is in an aside and in an article."""
+
+    text: str
+    token: int
+    element: int
+    aside: bool
+    inside: bool
+
+
 @dataclass
 class Page:
-    """The text blocks of a page in order, each with whether it is in an aside and in an article, and its tags."""
+    """The text blocks and elements of a page in order, each element as its token and its parent's number.
+
+    `tokens` has those of the elements and of the blocks outside asides; none occurs twice.
+    """
 
-    blocks: list[tuple[str, bool, bool]]
-    tags: list[str]
+    blocks: list[Block]
+    elements: list[tuple[int, int]]
+    tokens: list[int]
+
+
+def _token(place: str, text: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{place} {text}") - (1 << 63)
 
 
 def parse(source: str) -> Page:
     """Split a page at block elements; unclosed elements end with their parent."""
-    blocks, tags, words = [], [], []
+    page, words = Page([], [(1, -1)], []), []
     aside = inside = None
     depth = at = 0
+    stack, opened, seen = [("", 0)], Counter(), Counter()
+
+    def placed(text: str) -> int:
+        """A token for the text or tag, by the element around it and the equal ones before it there."""
+        around = stack[-1][1]
+        seen[around, text] += 1
+        return _token(f"{page.elements[around][0]} {seen[around, text]}", text)
 
     def close() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(words))).strip()
         if text:
-            blocks.append((text, aside is not None, inside is not None))
+            page.blocks.append(Block(text, placed(text), stack[-1][1], aside is not None, inside is not None))
+            if aside is None:
+                page.tokens.append(page.blocks[-1].token)
         words.clear()
 
     for m in _MARKUP.finditer(source):
@@ -68,15 +103,26 @@ def parse(source: str) -> Page:
             words.append(" " if name == "br" else "")
             continue
         close()
-        named = "" if m[2] else " ".join(_NAMED.findall(m[4]))
-        tags.append(f"{m[2]}{name} {named}")
         if m[2]:
+            if opened[name]:
+                last = ""
+                while last != name:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
             if aside and name == aside:
                 depth -= 1
                 aside = aside if depth else None
             if name == inside:
                 inside = aside = None
         elif name not in VOID:
+            named = " ".join(_NAMED.findall(m[4]))
+            if named or name not in FLOW:
+                # Pages number their bodies and articles or name them by subject.
+                key = placed(f"<{name}" if name in ("article", "main", "body") else f"<{name} {_NUMBER.sub('0', named)}")
+                stack.append((name, len(page.elements)))
+                opened[name] += 1
+                page.elements.append((key, stack[-2][1]))
+                page.tokens.append(key)
             if aside and name == aside:
                 depth += 1
             elif name in ("article", "main", "body") and inside is None:
@@ -85,11 +131,7 @@ def parse(source: str) -> Page:
                 aside, depth = name, 1
     words.append(source[at:])
     close()
-    return Page(blocks, tags)
-
-
-def _token(kind: str, text: str) -> int:
-    return xxhash.xxh3_64_intdigest(f"{kind} {text}") - (1 << 63)
+    return page
 
 
 def host_of(url: Column) -> Column:
@@ -107,13 +149,12 @@ def deduce_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
         for batch in batches:
             hosts, tokens, vectors, places = [], [], [], []
             for host, page_id, source in zip(*(c.to_pylist() for c in batch.columns)):
-                page = parse(source or "")
-                found = [_token("tag", t) for t in page.tags] + [_token("text", text) for text, _, inside in page.blocks if not inside]
-                for token, n in Counter([*found, 0]).items():
-                    hosts.append(host)
-                    tokens.append(token)
-                    vectors.append(_token(str(n), f"{page_id} {source and len(source)} {xxhash.xxh3_64_intdigest(source or '')}"))
-                    places.append(found.index(token) / len(found) if token else 0.0)
+                found = parse(source or "").tokens
+                vector = _token("page", f"{page_id} {source and len(source)} {xxhash.xxh3_64_intdigest(source or '')}")
+                hosts += [host] * (len(found) + 1)
+                tokens += [0, *found]
+                vectors += [vector] * (len(found) + 1)
+                places += [0.0, *(i / len(found) for i in range(len(found)))]
             yield pa.RecordBatch.from_pydict({"host": hosts, "token": tokens, "vector": vectors, "place": places})
 
     tokens = (pages.select("host", "page_id", "html").mapInArrow(count, "host string, token long, vector long, place double")
@@ -125,22 +166,26 @@ def deduce_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
                .join(whole, "host").filter((F.size("tokens") > 1) & (2 * F.col("pages") > F.col("all"))))
     frame = classes.groupBy("host").agg(F.max_by(F.struct("first", "last"), F.struct("pages", F.size("tokens"))).alias("frame"))
     nested = (F.col("first") >= F.col("frame.first")) & (F.col("last") <= F.col("frame.last"))
-    return (classes.filter(F.col("pages") == F.col("all")).join(frame, "host").filter(nested)
+    return (classes.filter(10 * F.col("pages") >= 9 * F.col("all")).join(frame, "host").filter(nested)
             .groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens")))
 
 
 def article_text(source: str | None, template: set[int]) -> str:
     """The text in a page's open slots, one line for each block.
 
-    A page with an article or main element has its slots there, and no text in them counts
-    as the template's.  If the template covers all of the text, as when a host's pages are
-    copies of each other, the text is kept.
+    In an article or main element an open slot keeps all of its lines, since articles
+    repeat lines too; elsewhere the template's lines are dropped.  If the template covers
+    all of the text, as when a host's pages are copies of each other, the text is kept.
     """
-    blocks = parse(source or "").blocks
-    if any(inside for _, _, inside in blocks):
-        return "\n".join(text for text, aside, inside in blocks if inside and not aside)
-    texts = [text for text, aside, _ in blocks if not aside]
-    return "\n".join([t for t in texts if _token("text", t) not in template] if template else texts) or "\n".join(texts)
+    page = parse(source or "")
+    article = any(b.inside for b in page.blocks)
+    blocks = [b for b in page.blocks if not b.aside and b.inside == article]
+    slots = []
+    for number, (token, parent) in enumerate(page.elements):
+        slots.append(number if token in template or parent < 0 else slots[parent])
+    varied = {slots[b.element] for b in blocks if b.token not in template}
+    left = [b.text for b in blocks if b.token not in template or article and slots[b.element] in varied]
+    return "\n".join(left or [b.text for b in blocks])
 
 
 def extract_articles(pages: DataFrame, least_pages: int = 10) -> DataFrame:
