@@ -1,16 +1,20 @@
 """Toxicity scores that see through disguised spelling.
 
 Letters are often replaced by look-alike digits and signs, spread out, or
-repeated ("1d10t", "i d i o t", "idiooot").  Such a string is taken as the output
+repeated ("1d10t", "i d i o t", "idi.ot", "idioot").  Such a string is taken as the output
 of a noisy channel: every character may stand for a few letters or for nothing,
 and a Viterbi search finds the likeliest letters under a character language model
-of the corpus.  The score comes from the words of the restored text.
+of the corpus.  The score comes from the words of the restored text, beside those
+that stand there as written.
+
+The search is slow, so a text's tokens are first compared by shape, which is what no
+disguise changes; only those with the shape of a toxic word are searched.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +33,13 @@ SUBSTITUTED, REPEATED, SKIPPED = np.log(0.4), np.log(0.3), np.log(0.9)
 
 _WORD = re.compile(r"[^\W\d_]+")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
+_RUN = re.compile(r"(.)\1*", re.S)
+_REPEAT = re.compile(r"(.)\1+", re.S)
+_DOUBLE = re.compile(r"([^\W\d_])\1", re.I)
+#: One letter for all that a sign can be taken for; other signs vanish.
+_FOLDED = str.maketrans({chr(i): None for i in range(128) if not chr(i).isalpha()} | {"l": "i"} | {sign: letters[0].replace("l", "i") for sign, letters in LOOKALIKES.items()})
+_BYTES = bytes(ord(_FOLDED.get(i) or chr(i)) for i in range(256))
+_UNLETTERED = bytes(i for i in range(256) if not chr(i).isspace() and not chr(i).isalpha() and not _FOLDED.get(i))
 #: Four or more single characters with blanks between.
 _SPREAD = re.compile(r" \S(?: \S){3,}(?= )")
 _AROUND = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum())
@@ -98,31 +109,75 @@ def decode(word: str, letters: np.ndarray) -> str:
     return max((score + letters[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
 
 
+def _folded(text: str) -> str:
+    folded = text.lower().translate(_FOLDED)
+    return folded if folded.isalpha() else "".join(filter(str.isalpha, folded))
+
+
+def _outline(text: str) -> bytes:
+    """The Latin-1 letters of a text, folded and without repeats: holds the outline of each word hidden in it."""
+    letters = text.lower().replace("€", "e").encode("latin-1", "ignore").translate(_BYTES, _UNLETTERED)
+    data = np.frombuffer(letters, np.uint8)
+    return letters[:1] + data[1:][data[1:] != data[:-1]].tobytes()
+
+
+def _runs(folded: str) -> list[int]:
+    return [len(m[0]) for m in _RUN.finditer(folded)]
+
+
 class Restorer(dict):
-    """The plain lower-case words behind a token, worked out once for each distinct token."""
+    """The plain lower-case words behind a token, worked out once for each distinct token.
 
-    def __init__(self, letters: np.ndarray, size: int = 500_000):
-        self.letters, self.size = letters, size
+    With `marks`, only these words are given, from any token that could hide one; without,
+    the likeliest word behind each plainly disguised token.
+    """
+
+    def __init__(self, letters: np.ndarray, marks: Iterable[str] | None = None, size: int = 500_000):
+        self.letters, self.size, self.marks = letters, size, frozenset(marks or ())
+        self.shapes: dict[str, list[tuple[str, list[int]]]] | None = None if marks is None else {}
+        self.outlines: set[bytes] = set()
+        for mark in marks or ():
+            folded = _folded(mark)
+            self.outlines.add(_outline(mark))
+            self.shapes.setdefault(_REPEAT.sub(r"\1", folded), []).append((mark, _runs(folded)))
 
     def __missing__(self, token: str) -> tuple[str, ...]:
         core = token.strip(_AROUND)
-        if core.isalpha() and not _TRIPLE.search(core):
-            words = (core.lower(),)
-        elif any(map(str.isalpha, core)) and (_TRIPLE.search(core) or _disguised(core)):
+        words = (core.lower(),) if core.isalpha() else tuple(_WORD.findall(core.lower()))
+        if self.shapes is not None:
+            if words and (not core.isalpha() or token[0] in LOOKALIKES or token[-1] in LOOKALIKES or _DOUBLE.search(core)):
+                words += self._hidden(token, core)
+            words = tuple(w for w in words if w in self.marks) if not self.marks.isdisjoint(words) else ()
+        elif words and (_TRIPLE.search(core) or not core.isalpha() and _disguised(core)):
             words = (decode(core if token[0] not in LOOKALIKES else token.rstrip(_AROUND), self.letters),)
-        else:
-            words = tuple(_WORD.findall(core.lower()))
         if len(self) >= self.size:
             self.clear()
         self[token] = words
         return words
 
+    def _hidden(self, token: str, core: str) -> tuple[str, ...]:
+        """The marks behind a token, whose outer signs may be letters or punctuation."""
+        found = set()
+        outer = token[0] in LOOKALIKES or token[-1] in LOOKALIKES
+        for part in {token, token.lstrip(_AROUND), token.rstrip(_AROUND), core} if outer else (core,):
+            folded = _folded(part)
+            marks = self.shapes.get(_REPEAT.sub(r"\1", folded))
+            if marks:
+                letters, runs = _REPEAT.sub(r"\1", decode(part, self.letters)), _runs(folded)
+                found |= {mark for mark, least in marks if _REPEAT.sub(r"\1", mark) == letters and all(n >= m for n, m in zip(runs, least))}
+        return tuple(found)
+
     def spread(self, text: str) -> list[str]:
         """Words whose letters stand apart from each other."""
         return [decode(m[0].strip(), self.letters) for m in _SPREAD.finditer(f" {text} ")]
 
     def words(self, text: str) -> set[str]:
-        return set(self.spread(text)).union(*map(self.__getitem__, set(text.split())))
+        found = set(self.spread(text))
+        if self.shapes is not None:
+            outline = _outline(text)
+            if not any(x in outline for x in self.outlines):
+                return found
+        return found.union(*map(self.__getitem__, set(text.split())))
 
 
 def _disguised(core: str) -> bool:
@@ -130,7 +185,7 @@ def _disguised(core: str) -> bool:
     parts = re.split(r"[ .\-_*~]", core)
     if len(parts) > 3 and all(len(x) == 1 for x in parts):
         return True
-    return all(c.isalpha() or c in LOOKALIKES for c in core) and sum(map(str.isalpha, core)) * 2 >= len(core)
+    return all(c.isalpha() or c in LOOKALIKES for c in core)
 
 
 def fit_toxicity_model(sample: DataFrame, corpus: DataFrame, evidence: float = 14.0) -> ToxicityModel:
@@ -189,11 +244,14 @@ def _calibrated(sums: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tup
 def toxicity_of(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
     """The chance (0 to 1) that a text is toxic; null counts as empty."""
     shared = spark.sparkContext.broadcast(model)
+    restorers: list[Restorer] = []
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         model = shared.value
-        restorer, known = Restorer(model.letters), set(model.marks)
+        if not restorers:
+            restorers.append(Restorer(model.letters, model.marks, 200_000))
+        restorer, known = restorers[0], model.marks.keys()
         sums = [sum(sorted(model.marks[m] for m in restorer.words(t or "") & known)) for t in texts.to_pylist()]
         odds = np.clip(model.slope * np.minimum(np.array(sums, float), 30) + model.offset, -30, 30)
         return pa.array(1 / (1 + np.exp(-odds)), pa.float64())
