@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import fresh_dir
 
 
 def _cols(names: str | Sequence[str]) -> list[str]:
@@ -136,34 +136,37 @@ def first_match(left: DataFrame, catalog: DataFrame, left_keys: Sequence[str],
     return keyed.join(best, on=norm, how="left").drop(*norm)
 
 
-def range_chunks(df: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """The rows in sorted ranges, each with its range's number as ``_pid``.
+def range_chunks(df: DataFrame, order_by: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
+    """The rows in sorted ranges, each with its range's number ``_pid`` and its place ``_local`` (from 1) there.
 
-    Spark samples the boundaries of the ranges anew whenever it plans them, so the
-    numbered rows are checkpointed once and every later step reads the same ranges.
+    Both come from one generated number, whose low 33 bits count a task's rows.  Spark
+    samples the boundaries of the ranges anew whenever it plans them, so the numbered
+    rows are written once and every later step reads the same ranges.
     """
-    checkpoint_root(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    spark = df.sparkSession
+    path = fresh_dir(spark, "ranges")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+     .withColumn("_place", F.monotonically_increasing_id()).write.parquet(path))
+    return (spark.read.parquet(path).withColumn("_pid", F.shiftright("_place", 33))
+            .withColumn("_local", F.col("_place").bitwiseAND((1 << 33) - 1) + 1).drop("_place"))
 
 
-def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", start: int | Column = 1,
+def assign_ids(df: DataFrame, order_by: Sequence[str | Column], name: str = "id", start: int | Column = 1,
                partitions: int | None = None) -> DataFrame:
     """Dense, repeatable surrogate keys start, start+1, ... in ``order_by`` order.
 
     A global ``row_number`` would pull every row into one task.  Instead rows
-    are range-partitioned on the (total) order, each partition is numbered on
-    its own, and partition offsets come from a table of per-partition counts
+    are range-partitioned on the (total) order and numbered where they lie, and
+    partition offsets come from a table of per-partition counts
     (one row per partition).  ``start`` may be a Column such as a scalar
     subquery (the next free key of an existing table).
     """
     ranged = range_chunks(df, order_by, partitions)
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = ranged.groupBy("_pid").agg(F.max("_local").alias("_size"))
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_pid")
+    return (ranged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_offset") + F.col("_local") + (start - F.lit(1))).cast("long"))
             .drop("_pid", "_local", "_offset"))
 
@@ -202,11 +205,9 @@ def row_number_within(df: DataFrame, by: Sequence[str], order_by: Sequence[str],
     """
     by, order_by = list(by), list(order_by)
     ranged = range_chunks(df, [*by, *order_by], partitions)
-    local = ranged.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_pid", *by).orderBy(*order_by)))
-    sizes = ranged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = ranged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_size"), F.min("_local").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", *by, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["_pid", *by])
+    offsets = sizes.select("_pid", *by, (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return (ranged.join(offsets, ["_pid", *by])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_offset"))
