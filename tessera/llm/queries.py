@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm.chat import conversation_digests, format_turns, read_turns, text_parts
+from tessera.llm.collocations import collocations
 from tessera.llm.decontaminate import contaminated, find_passages
 from tessera.llm.exact_dedup import mark_duplicates
 from tessera.llm.html_template import extract_articles
@@ -20,7 +21,9 @@ from tessera.llm.language import fit_language_model, language_of
 from tessera.llm.packing import pack_documents
 from tessera.llm.pitman_yor import score_texts
 from tessera.llm.quality import fit_quality_model, quality_of
+from tessera.llm.resampling import resample
 from tessera.llm.toxicity import fit_toxicity_model, toxicity_of
+from tessera.llm.vector_dedup import near_duplicate_vectors
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -102,3 +105,18 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     found = extract_articles(read(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, its near copies under the same label: cosine 0.98 or more."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the texts of the benchmark."""
+    return resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(read(spark, data_dir, "documents"))
