@@ -2,33 +2,34 @@
 the star-schema warehouse (five dimensions and one fact).
 
 Pipeline: extraction runs are landed as JSON folders (one per run date),
-read back with the fixed schema, and loaded.  The full load rebuilds the
-warehouse; the incremental load merges runs into it with stable dimension
-keys and incoming-wins fact upserts; the stream load does the same for runs
-as they land, under a checkpoint.  All three publish through the warehouse
-ledger and give the same fact.
+read back with the fixed schema, and loaded.  The full load builds the star
+schema in the layers raw, staging and prod.  The daily load adds one run at a
+time to a log of loads, from which dimensions with stable keys and the current
+fact are read; the stream load does the same for runs as they land, under a
+checkpoint.  All three give the same fact.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import keep_last
-from tessera.operators.warehouse import (UNKNOWN_ID, Dimension, Warehouse, build_dimension, lookup,
-                                         upsert_dimension, upsert_rows)
+from tessera.operators.warehouse import (UNKNOWN_ID, UNKNOWN_KEY, Dimension, append_loads, applied_loads, build_dimension,
+                                         load_history, lookup, stored_records)
 from tessera.session import fresh_dir
-from tessera.sources.landing import (RUN_COLUMNS, land_runs, read_landed, with_run_columns)
+from tessera.sources.catalog import Layers
+from tessera.sources.landing import RUN_COLUMNS, land_runs, read_landed, with_run_columns
 from tessera.sources.schemas import SERVICE_REQUESTS
 from tessera.sources.tables import read_input
 
 SOURCE_COLUMNS = [f.name for f in SERVICE_REQUESTS.fields]
 REQUIRED = ["unique_id", "created_date"]
-# Version order of rows: later extraction wins, ties broken by request ID.
-ORDER = ["extracted_at", "unique_id"]
-STAMP_TYPE = "struct<extracted_at:timestamp_ntz,unique_id:string>"
+# Version order of rows: later extraction wins, ties broken by request ID, then by load.
+ORDER = ["extracted_at", "unique_id", "load"]
 
 # bbl as a 64-bit lot number when it is exactly ten digits, else NULL.
 LOT_NUMBER_SQL = "CASE WHEN bbl RLIKE '^[0-9]{10}$' THEN CAST(bbl AS BIGINT) END"
@@ -69,11 +70,6 @@ RESOLVED_COLUMNS = ["service_request_id", "complaint_type", "agency", "status",
                     "created_date", "closed_date", "resolution_action_updated_date", "resolution_description"]
 
 
-def _template(spark: SparkSession, name: str) -> DataFrame:
-    schema = DIM_SCHEMAS[name] + f", _stamp {STAMP_TYPE}" if name in DIM_SCHEMAS else FACT_SCHEMA
-    return spark.createDataFrame([], schema)
-
-
 # ---------------------------------------------------------------- extraction
 
 def extract_window(requests: DataFrame, start: str, end: str) -> DataFrame:
@@ -143,10 +139,6 @@ def service_land_batches(spark: SparkSession, data_dir: str, root: str | None =
 
 # ---------------------------------------------------------------- warehouse
 
-def _empty_dims(spark: SparkSession) -> dict[str, DataFrame]:
-    return {name: _template(spark, name) for name in DIMS}
-
-
 def resolve_fact(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows from request versions: dimension IDs by natural key, -1 for
     NULL or unknown keys; the lot number is its own key."""
@@ -171,81 +163,75 @@ def resolved(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return out.select(*RESOLVED_COLUMNS)
 
 
-def full_load(spark: SparkSession, rows: DataFrame, warehouse: Warehouse) -> int:
-    """Rebuild every table from all landed records and publish them."""
-    dims = {name: build_dimension(rows, d, ORDER, _template(spark, name)) for name, d in DIMS.items()}
-    version = warehouse.new_version()
-    version.previous = {}  # nothing of the earlier tables stays
-    staged = version.stage(dims)
-    current = keep_last(rows, "unique_id", ["extracted_at"])
-    version.stage_buckets(FACT, resolve_fact(current, staged), "service_request_id")
-    return version.publish(["full"])
-
-
-def load_batches(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, batch_col: str,
-                 key_col: str) -> int | None:
-    """Merge batches into the warehouse in ``batch_col`` order.
-
-    Batches whose key is in the ledger are skipped; if nothing is left, no
-    table is touched.  Each batch is reduced to one row per request (greatest
-    extracted_at).  Dimensions: known keys keep their IDs and take the newest
-    attributes; new keys get IDs above every existing one, in order of the
-    batch that first brought them.  Fact: the request's row from its latest
-    batch replaces the stored row entirely.  Applying several batches in one
-    call gives exactly the tables of applying them one at a time; the call
-    publishes once.
+def star(records: DataFrame) -> dict[str, DataFrame]:
+    """The five dimensions and the current fact of records with a ``load`` number."""
+    tables = {name: build_dimension(records, d, ORDER, "load", DIM_SCHEMAS[name]) for name, d in DIMS.items()}
+    return tables | {FACT: resolve_fact(keep_last(records, "unique_id", ["extracted_at", "load"]), tables)}
+
+
+def production_fact(tables: dict[str, DataFrame]) -> DataFrame:
+    return resolved(tables[FACT], tables)
+
+
+def full_load(records: DataFrame, layers: Layers) -> dict[str, DataFrame]:
+    """Create and fill all tables of new layers; returns those of prod.
+
+    Dimensions are staged first and the fact is resolved against them; staged
+    tables are then copied to production tables of the same schema.
     """
-    applied = warehouse.applied_keys()
-    fresh = rows.join(applied, rows[key_col] == applied["batch_key"], "left_anti")
-    if fresh.isEmpty():
-        return None
-    reduced = keep_last(fresh, [batch_col, "unique_id"], ["extracted_at"]).cache()
-    current = warehouse.tables()
-    current_dims = {name: current.get(name) for name in DIMS}
-    if any(d is None for d in current_dims.values()):
-        current_dims = {name: build_dimension(reduced.filter(F.lit(False)), DIMS[name], ORDER,
-                                              _template(spark, name)) for name in DIMS}
-    new_dims = {name: upsert_dimension(current_dims[name], reduced, DIMS[name], ORDER, batch_col)
-                for name in DIMS}
-    version = warehouse.new_version()
-    staged = version.stage(new_dims)
-    incoming = resolve_fact(keep_last(reduced, "unique_id", [batch_col, "extracted_at"]), staged).cache()
-    # Only the fact buckets that incoming requests hash to are read and rewritten.
-    touched = [r[0] for r in incoming.select(warehouse.bucket_of("service_request_id")).distinct().collect()]
-    paths = version.current_buckets(FACT, touched)
-    current_fact = spark.read.parquet(*paths) if paths else _template(spark, FACT)
-    version.stage_buckets(FACT, upsert_rows(current_fact, incoming, "service_request_id", "extracted_at"),
-                          "service_request_id")
-    keys = [r[0] for r in fresh.select(key_col).distinct().collect()]
-    number = version.publish(keys)
-    reduced.unpersist()
-    incoming.unpersist()
-    return number
-
-
-def production_fact(warehouse: Warehouse) -> DataFrame:
-    tables = warehouse.tables()
-    return resolved(tables[FACT], {name: tables[name] for name in DIMS})
-
-
-def _landed_warehouse(spark: SparkSession, data_dir: str, purpose: str):
-    """Land every run as extracted, then load the landed records into the raw layer.
+    layers.create_table("raw", "service_request", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SERVICE_REQUESTS.fields))
+    schemas = DIM_SCHEMAS | {FACT: FACT_SCHEMA}
+    for layer in ("staging", "prod"):
+        for name, schema in schemas.items():
+            layers.create_table(layer, name, schema)
+
+    def stage(name: str) -> None:
+        layers.insert("staging", name, build_dimension(records, DIMS[name], ORDER, "load", DIM_SCHEMAS[name]))
+
+    def publish(name: str) -> None:
+        layers.insert("prod", name, layers.table("staging", name))
+
+    with ThreadPoolExecutor(len(schemas)) as pool:
+        raw = pool.submit(layers.insert, "raw", "service_request", run_records(records))
+        list(pool.map(stage, DIMS))
+        staged = {name: layers.table("staging", name) for name in DIMS}
+        layers.insert("staging", FACT, resolve_fact(keep_last(records, "unique_id", ["extracted_at"]), staged))
+        list(pool.map(publish, schemas))
+        raw.result()
+    return {name: layers.table("prod", name) for name in schemas}
+
+
+def landed_records(spark: SparkSession, data_dir: str, purpose: str) -> DataFrame:
+    """Land every run as extracted and read the landed records into one Parquet table, as load 1.
 
     A request's earlier versions within a run stay, since they can hold dimension
     members that its last version lacks.
     """
     root = fresh_dir(spark, purpose)
     land_runs(with_run_columns(read_input(spark, data_dir, "service_requests"), "extracted_at"), f"{root}/landing")
-    wh = Warehouse(spark, f"{root}/warehouse")
-    return root, wh.load_raw(read_runs(spark, f"{root}/landing")), wh
+    read_runs(spark, f"{root}/landing").select(*SOURCE_COLUMNS, F.lit(1).alias("load")).write.parquet(f"{root}/records")
+    return spark.read.parquet(f"{root}/records")
 
 
 def service_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all runs, load them into the star schema, publish, and return the
     production fact resolved to natural keys."""
-    _, rows, wh = _landed_warehouse(spark, data_dir, "service-full-load")
-    full_load(spark, rows, wh)
-    return production_fact(wh)
+    layers = Layers(spark, "service")
+    layers.create()
+    return production_fact(full_load(landed_records(spark, data_dir, "service-full-load"), layers))
+
+
+def service_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop a warehouse that holds all runs but the latest, build it anew from all, and count the rows of its tables."""
+    records = landed_records(spark, data_dir, "service-rebuild")
+    layers = Layers(spark, "service")
+    layers.create()
+    latest = records.select(F.to_date(F.max("extracted_at")).cast("timestamp_ntz")).scalar()
+    full_load(records.filter(F.col("extracted_at") < latest), layers)
+    layers.drop()
+    layers.create()
+    full_load(records, layers)
+    return layers.row_counts()
 
 
 def fact_by_month(fact: DataFrame) -> DataFrame:
@@ -260,49 +246,80 @@ def fact_by_month(fact: DataFrame) -> DataFrame:
 
 def service_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly openings and closings per complaint type, from the published fact of a full load."""
-    _, rows, wh = _landed_warehouse(spark, data_dir, "service-by-month")
-    full_load(spark, rows, wh)
-    return fact_by_month(production_fact(wh))
-
+    layers = Layers(spark, "service")
+    layers.create()
+    return fact_by_month(production_fact(full_load(landed_records(spark, data_dir, "service-by-month"), layers)))
 
-def with_batch_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("batch_date", F.make_date("year", "month", "day"))
 
+# ---------------------------------------------------------------- daily loads
 
-def with_batches(rows: DataFrame) -> DataFrame:
-    """Batch date and ledger key of landed rows (one batch per run date).
+def load_runs(rows: DataFrame, root: str) -> int:
+    """Load the runs in landed ``rows`` that the log lacks, one commit a run and in date
+    order; returns their number.
 
-    The key holds a sum of the rows' hashes, so a run landed again unchanged is
-    known and a corrected one is a new batch.
+    A batch key holds a sum of the run's row hashes, so a run landed again unchanged is
+    known and a corrected one is a new batch.  Without new runs no table is touched.
     """
-    dated = with_batch_date(rows)
-    content = dated.groupBy("batch_date").agg(F.sum(F.xxhash64(*SOURCE_COLUMNS).cast("decimal(20,0)")).alias("_content"))
-    return (dated.join(content, "batch_date")
-            .withColumn("batch_key", F.concat_ws("-", F.lit("run"), "batch_date", "_content")).drop("_content"))
+    run_date = F.make_date(*RUN_COLUMNS)
+    key = F.concat_ws("-", "run_date", F.sum(F.xxhash64(*SOURCE_COLUMNS).cast("decimal(20,0)")))
+    found = rows.groupBy(run_date.alias("run_date")).agg(key.alias("batch_key"))
+    known = applied_loads(rows.sparkSession, root).groupBy("run_date").agg(F.max_by("batch_key", "load").alias("batch_key"))
+    batches = [tuple(row) for row in found.join(known, ["run_date", "batch_key"], "left_anti").orderBy("run_date").collect()]
+    if batches:
+        append_loads(rows.filter(run_date.isin([day for day, _ in batches])).select(*SOURCE_COLUMNS, *RUN_COLUMNS), root, batches, run_date)
+    return len(batches)
+
+
+def reload(rows: DataFrame, root: str) -> None:
+    """Load all landed ``rows`` in one go; earlier loads, and which runs they held, no longer count."""
+    append_loads(rows.select(*SOURCE_COLUMNS, *RUN_COLUMNS), root, [(None, "full")], F.lit(None), is_full=True)
+
+
+def daily_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of a new log after all runs of the input have been landed and loaded."""
+    root = fresh_dir(spark, "service-daily")
+    land(spark, data_dir, f"{root}/landing")
+    load_runs(read_runs(spark, f"{root}/landing"), root)
+    return stored_records(spark, root, SERVICE_REQUESTS)
 
 
 def service_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every landed run, in date order, into an initially empty
-    warehouse and return the production fact resolved to natural keys."""
-    _, rows, wh = _landed_warehouse(spark, data_dir, "service-incremental")
-    load_batches(spark, with_batches(rows), wh, "batch_date", "batch_key")
-    return production_fact(wh)
+    """Load every landed run, one at a time and in date order, into an initially
+    empty warehouse and return the production fact resolved to natural keys."""
+    return production_fact(star(daily_warehouse(spark, data_dir)))
+
+
+def changes_by_load(records: DataFrame) -> DataFrame:
+    """What each daily load changed in the fact: requests inserted, updated and left as they were."""
+    def key(column: str) -> Column:
+        return F.coalesce(column, F.lit(UNKNOWN_KEY))
+
+    values = [key("complaint_type"), key("agency"), key("status"), key("open_data_channel_type"), F.coalesce(lot_number(), F.lit(UNKNOWN_ID)),
+              *map(F.col, ["created_date", "closed_date", "resolution_action_updated_date", "resolution_description"])]
+    return load_history(keep_last(records, ["load", "unique_id"], ["extracted_at"]), "unique_id", "extracted_at", values)
+
+
+def service_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per daily load of all runs: its records, what they changed, and the size of the fact afterwards."""
+    return changes_by_load(daily_warehouse(spark, data_dir)).drop("load")
 
 
-def build_and_publish_dimension(spark: SparkSession, rows: DataFrame, name: str,
-                                warehouse: Warehouse) -> DataFrame:
+# ---------------------------------------------------------------- dimensions
+
+def build_and_publish_dimension(rows: DataFrame, name: str, layers: Layers) -> DataFrame:
     """Build one dimension from every request row, stage it, publish it, and
     return the production table."""
-    version = warehouse.new_version()
-    version.stage({name: build_dimension(rows, DIMS[name], ORDER, _template(spark, name))})
-    version.publish([f"full-{name}"])
-    return warehouse.table(name)
+    for layer in ("staging", "prod"):
+        layers.create_table(layer, name, DIM_SCHEMAS[name])
+    layers.insert("staging", name, build_dimension(rows.withColumn("load", F.lit(1)), DIMS[name], ORDER, "load", DIM_SCHEMAS[name]))
+    layers.insert("prod", name, layers.table("staging", name))
+    return layers.table("prod", name)
 
 
 def _dimension_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    wh = Warehouse(spark, fresh_dir(spark, f"service-{name}"))
-    dim = build_and_publish_dimension(spark, read_input(spark, data_dir, "service_requests"), name, wh)
-    return dim.select(*[c.split(" ")[0] for c in DIM_SCHEMAS[name].split(", ")])
+    layers = Layers(spark, "service")
+    layers.create()
+    return build_and_publish_dimension(read_input(spark, data_dir, "service_requests"), name, layers)
 
 
 def service_dim_complaint_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,6 +424,43 @@ FROM ({_LATEST_SQL})
 SERVICE_INCREMENTAL_LOAD_SQL = SERVICE_FULL_LOAD_SQL
 SERVICE_STREAM_LOAD_SQL = SERVICE_FULL_LOAD_SQL
 
+# Reference SQL (DuckDB) for what each daily load changed.
+SERVICE_LOAD_HISTORY_SQL = f"""
+WITH batches AS (
+  SELECT CAST(extracted_at AS DATE) AS run_date, unique_id,
+         row(coalesce(complaint_type, 'Unknown'), coalesce(agency, 'Unknown'), coalesce(status, 'Unknown'),
+             coalesce(open_data_channel_type, 'Unknown'), CASE WHEN regexp_full_match(bbl, '[0-9]{{10}}') THEN CAST(bbl AS BIGINT) ELSE -1 END,
+             created_date, closed_date, resolution_action_updated_date, resolution_description) AS vals
+  FROM service_requests
+  QUALIFY row_number() OVER (PARTITION BY unique_id, CAST(extracted_at AS DATE) ORDER BY extracted_at DESC) = 1
+),
+steps AS (
+  SELECT *, lag(vals) OVER w AS before, row_number() OVER w AS version FROM batches WINDOW w AS (PARTITION BY unique_id ORDER BY run_date)
+),
+counts AS (
+  SELECT run_date, count(*) AS records, count(*) FILTER (version = 1) AS inserted,
+         count(*) FILTER (version > 1 AND vals IS DISTINCT FROM before) AS updated,
+         count(*) FILTER (version > 1 AND vals IS NOT DISTINCT FROM before) AS unchanged
+  FROM steps GROUP BY run_date
+)
+SELECT *, CAST(sum(inserted) OVER (ORDER BY run_date) AS BIGINT) AS fact_rows FROM counts
+"""
+
+# Reference SQL (DuckDB) for the tables of a rebuilt warehouse.
+SERVICE_WAREHOUSE_REBUILD_SQL = f"""
+WITH sizes AS (
+  SELECT 'service_request' AS table_name, count(*) AS "rows" FROM ({SERVICE_LAND_BATCHES_SQL})
+  UNION ALL SELECT 'fact_service_request', count(DISTINCT unique_id) FROM service_requests
+  UNION ALL SELECT 'dim_complaint_type', 1 + count(DISTINCT complaint_type) FROM service_requests
+  UNION ALL SELECT 'dim_agency', 1 + count(DISTINCT agency) FROM service_requests
+  UNION ALL SELECT 'dim_status', 1 + count(DISTINCT status) FROM service_requests
+  UNION ALL SELECT 'dim_submission_channel', 1 + count(DISTINCT open_data_channel_type) FROM service_requests
+  UNION ALL SELECT 'dim_location', 1 + count(DISTINCT bbl) FILTER (regexp_full_match(bbl, '[0-9]{{10}}')) FROM service_requests
+)
+SELECT layer, table_name, "rows" FROM sizes, (VALUES ('raw'), ('staging'), ('prod')) layers(layer)
+WHERE (layer = 'raw') = (table_name = 'service_request')
+"""
+
 # Reference SQL (DuckDB) for the monthly report.
 SERVICE_FACT_BY_MONTH_SQL = f"""
 SELECT CAST(date_trunc('month', day) AS DATE) AS month, complaint_type,

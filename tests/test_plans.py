@@ -50,10 +50,6 @@ def test_filters_and_projection_reach_the_scan(spark, sf0001):
     assert "ReadSchema: struct<message_id:bigint,handle_id:bigint,text:string>" in plan
 
 
-def test_dimension_lookups_are_broadcast(spark, sf0001, scratch):
-    from tessera.operators.warehouse import Warehouse
-    wh = Warehouse(spark, f"{scratch}/wh")
-    rows = service_requests.read_input(spark, sf0001, "service_requests")
-    service_requests.full_load(spark, rows, wh)
-    plan = plan_of(service_requests.production_fact(wh))
+def test_dimension_lookups_are_broadcast(spark, sf0001):
+    plan = plan_of(service_requests.service_full_load(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -1,13 +1,15 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.warehouse import Warehouse
+from tessera.operators.warehouse import applied_loads, stored_records
 from tessera.plans import service_requests as sr
-from tessera.sources.landing import LandingExists, landed_runs, read_latest_run
+from tessera.sources.catalog import Layers
+from tessera.sources.landing import LandingExists, land_runs, landed_runs, read_latest_run
 from tessera.sources.schemas import SERVICE_REQUESTS
-from tessera.streaming.service_stream import service_stream_load, stream_load
+from tessera.streaming.service_stream import stream_load
 from tests.compare import assert_same
 
 
@@ -57,59 +59,93 @@ def test_dimensions_and_full_load_match_sql(spark, sf001):
         assert_same(fn(spark, sf001), sql, sf001)
 
 
-def test_incremental_equals_full_load(spark, odd_dir):
-    assert_same(sr.service_incremental_load(spark, odd_dir), sr.SERVICE_FULL_LOAD_SQL, odd_dir)
-
-
-def test_one_batch_at_a_time_equals_one_pass(spark, sf0001, scratch):
-    """Applying the first runs day by day gives the tables of one pass."""
-    sr.land(spark, sf0001, f"{scratch}/landing")
-    rows = sr.with_batches(sr.read_runs(spark, f"{scratch}/landing"))
-    days = [r[0] for r in rows.select("batch_date").distinct().orderBy("batch_date").limit(3).collect()]
-    part = rows.filter(F.col("batch_date").isin(days))
-    one = Warehouse(spark, f"{scratch}/one")
-    sr.load_batches(spark, part, one, "batch_date", "batch_key")
-    daily = Warehouse(spark, f"{scratch}/daily")
-    for day in days:
-        sr.load_batches(spark, part.filter(F.col("batch_date") == day), daily, "batch_date", "batch_key")
-    assert daily.latest()[0] == len(days)
-    for name in list(sr.DIMS) + [sr.FACT]:
-        a = sorted(daily.table(name).drop("_stamp").collect())
-        b = sorted(one.table(name).drop("_stamp").collect())
-        assert a == b, name
-    # a replayed batch changes nothing, and an empty batch touches nothing
-    before = daily.latest()[0]
-    assert sr.load_batches(spark, part.filter(F.col("batch_date") == days[0]), daily, "batch_date", "batch_key") is None
-    assert sr.load_batches(spark, part.filter(F.lit(False)), daily, "batch_date", "batch_key") is None
-    assert daily.latest()[0] == before
+def _land(df, root):
+    land_runs(sr.run_records(df), root)
+    return sr.read_runs(df.sparkSession, root)
+
+
+def _tables(spark, root):
+    return sr.star(stored_records(spark, root, SERVICE_REQUESTS))
+
+
+def _files(root):
+    return {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+
+
+def _first_runs(spark, data_dir, days):
+    """The input's rows of its first run dates."""
+    rows = sr.read_input(spark, data_dir, "service_requests")
+    dates = [r[0] for r in rows.select(F.to_date("extracted_at").alias("d")).distinct().orderBy("d").limit(days).collect()]
+    return rows.filter(F.to_date("extracted_at").isin(dates)), dates
+
+
+def test_daily_loads_equal_a_full_load_and_leave_earlier_files(spark, odd_dir, scratch):
+    rows, dates = _first_runs(spark, odd_dir, 12)
+    rows.write.parquet(f"{scratch}/service_requests.parquet")
+    root = f"{scratch}/log"
+    assert sr.load_runs(_land(rows.filter(F.to_date("extracted_at") <= dates[7]), f"{scratch}/landing"), root) == 8
+    before, ids = _files(root), {r.agency: r.agency_id for r in _tables(spark, root)["dim_agency"].collect()}
+    assert sr.load_runs(_land(rows, f"{scratch}/landing"), root) == 4
+    assert before.items() <= _files(root).items()
+    assert ids.items() <= {r.agency: r.agency_id for r in _tables(spark, root)["dim_agency"].collect()}.items()
+    assert [r.run_date for r in applied_loads(spark, root).orderBy("load").collect()] == dates
+    assert_same(sr.production_fact(_tables(spark, root)), sr.SERVICE_FULL_LOAD_SQL, scratch)
+    history = sr.changes_by_load(stored_records(spark, root, SERVICE_REQUESTS)).drop("load")
+    assert_same(history, sr.SERVICE_LOAD_HISTORY_SQL, scratch)
+    # A batch that was applied before, and one without rows, change nothing.
+    files = _files(root)
+    assert sr.load_runs(_land(rows, f"{scratch}/landing"), root) == 0
+    assert sr.load_runs(sr.read_runs(spark, f"{scratch}/landing").limit(0), root) == 0
+    assert _files(root) == files
+
+
+def test_a_stopped_load_goes_on_with_the_first_missing_run(spark, odd_dir, scratch, monkeypatch):
+    """The stop is made up: the third commit fails after all three runs were staged."""
+    rows, dates = _first_runs(spark, odd_dir, 3)
+    landed, root = _land(rows, f"{scratch}/landing"), f"{scratch}/log"
+    append = sr.append_loads
+    monkeypatch.setattr(sr, "append_loads", lambda part, root, batches, day: append(part, root, batches[:2], day))
+    sr.load_runs(landed, root)
+    seen = stored_records(spark, root, SERVICE_REQUESTS).select(F.to_date("extracted_at")).distinct().collect()
+    assert sorted(r[0] for r in seen) == dates[:2]
+    monkeypatch.undo()
+    assert sr.load_runs(landed, root) == 1
+    assert stored_records(spark, root, SERVICE_REQUESTS).count() == landed.count()
+
+
+def test_runs_missing_from_a_reload_are_loaded_again(spark, scratch):
+    t = dt.datetime
+    runs = [_land(_rows(spark, [{"unique_id": str(k), "created_date": t(2024, 1, 1), "extracted_at": t(2024, 1, k + 1)}]), f"{scratch}/{k}") for k in (1, 2)]
+    root = f"{scratch}/log"
+    for run in runs:
+        sr.load_runs(run, root)
+    sr.reload(runs[0], root)
+    assert [r.service_request_id for r in _tables(spark, root)[sr.FACT].collect()] == ["1"]
+    assert sr.load_runs(runs[1], root) == 1
+    assert sorted(r.service_request_id for r in _tables(spark, root)[sr.FACT].collect()) == ["1", "2"]
 
 
 def test_known_keys_keep_ids_and_update_to_null(spark, scratch):
     t = dt.datetime
     b1 = _rows(spark, [{"unique_id": "1", "created_date": t(2024, 1, 1), "agency": "B", "agency_name": "b",
                         "status": "Open", "extracted_at": t(2024, 1, 2)},
-                       {"unique_id": "2", "created_date": t(2024, 1, 1), "agency": "A", "agency_name": "a",
+                       {"unique_id": "2", "created_date": t(2024, 1, 1), "agency": "C", "agency_name": "c",
                         "extracted_at": t(2024, 1, 2)}])
     b2 = _rows(spark, [{"unique_id": "1", "created_date": t(2024, 1, 1), "agency": None, "status": "Closed",
                         "extracted_at": t(2024, 1, 3, 5)},
-                       {"unique_id": "3", "created_date": t(2024, 1, 1), "agency": "A", "agency_name": "a2",
+                       {"unique_id": "3", "created_date": t(2024, 1, 1), "agency": "C", "agency_name": "c2",
                         "extracted_at": t(2024, 1, 3, 6)},
-                       {"unique_id": "4", "created_date": t(2024, 1, 1), "agency": "C",
+                       {"unique_id": "4", "created_date": t(2024, 1, 1), "agency": "A",
                         "extracted_at": t(2024, 1, 3, 6)}])
-    wh = Warehouse(spark, f"{scratch}/wh")
-
-    def batch(df):
-        day = F.to_date("extracted_at")
-        return df.withColumn("batch_date", day).withColumn("batch_key", day.cast("string"))
-
-    sr.load_batches(spark, batch(b1), wh, "batch_date", "batch_key")
-    ids1 = {r.agency: r.agency_id for r in wh.table("dim_agency").collect()}
-    sr.load_batches(spark, batch(b2), wh, "batch_date", "batch_key")
-    dim = {r.agency: r for r in wh.table("dim_agency").collect()}
-    assert dim["A"].agency_id == ids1["A"] and dim["B"].agency_id == ids1["B"]
-    assert dim["A"].agency_name == "a2"
-    assert dim["C"].agency_id > max(ids1.values()) and dim["Unknown"].agency_id == -1
-    fact = {r.service_request_id: r for r in sr.production_fact(wh).collect()}
+    root = f"{scratch}/log"
+    sr.load_runs(_land(b1, f"{scratch}/a"), root)
+    ids1 = {r.agency: r.agency_id for r in _tables(spark, root)["dim_agency"].collect()}
+    sr.load_runs(_land(b2, f"{scratch}/b"), root)
+    dim = {r.agency: r for r in _tables(spark, root)["dim_agency"].collect()}
+    assert dim["C"].agency_id == ids1["C"] and dim["B"].agency_id == ids1["B"]
+    assert dim["C"].agency_name == "c2"
+    assert dim["A"].agency_id > max(ids1.values()) and dim["Unknown"].agency_id == -1
+    fact = {r.service_request_id: r for r in sr.production_fact(_tables(spark, root)).collect()}
     assert fact["1"].agency == "Unknown" and fact["1"].status == "Closed"
     assert fact["1"].bbl_id == -1
 
@@ -119,7 +155,6 @@ def test_landing_replaces_one_run_or_refuses(spark, scratch):
     df = _rows(spark, [{"unique_id": "1", "created_date": t(2024, 1, 1), "extracted_at": t(2024, 1, 2)},
                        {"unique_id": "2", "created_date": t(2024, 1, 1), "extracted_at": t(2024, 1, 3)}])
     root = f"{scratch}/landing"
-    from tessera.sources.landing import land_runs
     land_runs(sr.run_records(df), root)
     again = _rows(spark, [{"unique_id": "9", "created_date": t(2024, 1, 1), "extracted_at": t(2024, 1, 3)}])
     land_runs(sr.run_records(again), root)
@@ -134,58 +169,39 @@ def test_landing_replaces_one_run_or_refuses(spark, scratch):
 def test_missing_required_field_fails(spark, scratch):
     t = dt.datetime
     df = _rows(spark, [{"unique_id": None, "created_date": t(2024, 1, 1), "extracted_at": t(2024, 1, 2)}])
-    from tessera.sources.landing import land_runs
     land_runs(sr.run_records(df), f"{scratch}/landing")
     with pytest.raises(Exception):
         sr.read_runs(spark, f"{scratch}/landing").count()
 
 
-def test_stream_restart_equals_full_load(spark, sf0001, scratch):
-    """Stop after the first runs, land the rest, restart from the checkpoint."""
-    req = sr.read_input(spark, sf0001, "service_requests")
-    cut = dt.datetime(2024, 6, 1)
-    from tessera.sources.landing import land_runs
-    land_runs(sr.run_records(req.filter(F.col("extracted_at") < cut)), f"{scratch}/landing")
-    wh = Warehouse(spark, f"{scratch}/wh")
-    stream_load(spark, f"{scratch}/landing", wh, f"{scratch}/ckpt", max_files_per_trigger=40)
-    first = wh.latest()[0]
-    land_runs(sr.run_records(req.filter(F.col("extracted_at") >= cut)), f"{scratch}/landing")
-    stream_load(spark, f"{scratch}/landing", wh, f"{scratch}/ckpt", max_files_per_trigger=400)
-    assert wh.latest()[0] > first
-    assert_same(sr.production_fact(wh), sr.SERVICE_FULL_LOAD_SQL, sf0001)
-    # a rerun with nothing new changes nothing
-    version = wh.latest()[0]
-    stream_load(spark, f"{scratch}/landing", wh, f"{scratch}/ckpt")
-    assert wh.latest()[0] == version
-    # runs landed again unchanged are new files to the stream, but change no table
-    before = {name: sorted(df.collect()) for name, df in wh.tables().items()}
-    land_runs(sr.run_records(req.filter(F.col("extracted_at") < cut)), f"{scratch}/landing")
-    stream_load(spark, f"{scratch}/landing", wh, f"{scratch}/ckpt", max_files_per_trigger=400)
-    assert wh.latest()[0] == version + 1
-    after = {name: sorted(df.collect()) for name, df in wh.tables().items()}
-    assert after == before
-
-
-def test_corrected_runs_and_new_streams_are_loaded(spark, scratch):
-    from tessera.sources.landing import land_runs
-    t = dt.datetime
-
-    def run(unique_id, status, day):
-        return sr.run_records(_rows(spark, [{"unique_id": unique_id, "created_date": t(2024, 1, 1), "status": status,
-                                             "extracted_at": t(2024, 1, day)}]))
-
-    def statuses():
-        return {r.service_request_id: r.status for r in sr.production_fact(wh).collect()}
-
-    wh = Warehouse(spark, f"{scratch}/wh")
-    land_runs(run("1", "Open", 2), f"{scratch}/a")
-    stream_load(spark, f"{scratch}/a", wh, f"{scratch}/first")
-    land_runs(run("2", "Open", 3), f"{scratch}/b")
-    stream_load(spark, f"{scratch}/b", wh, f"{scratch}/second")
-    assert statuses() == {"1": "Open", "2": "Open"}
-    land_runs(run("1", "Closed", 2), f"{scratch}/a")
-    sr.load_batches(spark, sr.with_batches(sr.read_runs(spark, f"{scratch}/a")), wh, "batch_date", "batch_key")
-    assert statuses() == {"1": "Closed", "2": "Open"}
+def test_stream_restarts_go_on_where_they_stopped(spark, odd_dir, scratch):
+    """Stop after the first runs, land the rest, and restart from the checkpoint, then from an emptied one."""
+    rows, dates = _first_runs(spark, odd_dir, 9)
+    rows.write.parquet(f"{scratch}/service_requests.parquet")
+    root, landing = f"{scratch}/log", f"{scratch}/landing"
+    _land(rows.filter(F.to_date("extracted_at") <= dates[4]), landing)
+    stream_load(spark, landing, root, f"{scratch}/checkpoint", max_files_per_trigger=2)
+    assert applied_loads(spark, root).select("run_date").distinct().count() == 5
+    _land(rows.filter(F.to_date("extracted_at") > dates[4]), landing)
+    stream_load(spark, landing, root, f"{scratch}/checkpoint")
+    assert_same(sr.production_fact(_tables(spark, root)), sr.SERVICE_FULL_LOAD_SQL, scratch)
+    loads = applied_loads(spark, root).count()
+    stream_load(spark, landing, root, f"{scratch}/checkpoint")
+    assert applied_loads(spark, root).count() == loads
+    new = _rows(spark, [{"unique_id": "new", "created_date": dt.datetime(2024, 1, 1), "extracted_at": dt.datetime(2030, 1, 1)}])
+    _land(new, landing)
+    stream_load(spark, landing, root, f"{scratch}/fresh")
+    assert_same(sr.production_fact(_tables(spark, root)).filter("service_request_id != 'new'"), sr.SERVICE_FULL_LOAD_SQL, scratch)
+    assert _tables(spark, root)[sr.FACT].filter("service_request_id = 'new'").count() == 1
+
+
+def test_corrected_runs_are_loaded(spark, scratch):
+    def status(status):
+        rows = _rows(spark, [{"unique_id": "1", "created_date": dt.datetime(2024, 1, 1), "status": status, "extracted_at": dt.datetime(2024, 1, 2)}])
+        sr.load_runs(_land(rows, f"{scratch}/landing"), f"{scratch}/log")
+        return [r.status for r in sr.production_fact(_tables(spark, f"{scratch}/log")).collect()]
+
+    assert [status(s) for s in ("Open", "Closed", "Open")] == [["Open"], ["Closed"], ["Open"]]
 
 
 def test_full_load_keeps_members_of_earlier_versions(spark, scratch):
@@ -193,11 +209,28 @@ def test_full_load_keeps_members_of_earlier_versions(spark, scratch):
     t = dt.datetime
     _rows(spark, [{"unique_id": "1", "created_date": t(2024, 1, 1), "agency": agency, "extracted_at": t(2024, 1, 2, hour)}
                   for hour, agency in enumerate("AB")]).write.parquet(f"{scratch}/service_requests.parquet")
-    _, rows, wh = sr._landed_warehouse(spark, scratch, "full-load-members")
-    sr.full_load(spark, rows, wh)
-    assert {r.agency for r in wh.table("dim_agency").collect()} == {"A", "B", "Unknown"}
-    assert [r.agency for r in sr.production_fact(wh).collect()] == ["B"]
+    layers = Layers(spark, "members")
+    layers.create()
+    tables = sr.full_load(sr.landed_records(spark, scratch, "members"), layers)
+    assert {r.agency for r in tables["dim_agency"].collect()} == {"A", "B", "Unknown"}
+    assert [r.agency for r in sr.production_fact(tables).collect()] == ["B"]
+
+
+def test_rebuilt_warehouse_holds_only_the_new_load(spark, odd_dir):
+    assert_same(sr.service_warehouse_rebuild(spark, odd_dir), sr.SERVICE_WAREHOUSE_REBUILD_SQL, odd_dir)
+
+
+def test_layers_truncate_and_drop_their_tables(spark):
+    layers, other = Layers(spark, "layers"), Layers(spark, "layers")
+    for one in (layers, other):
+        one.create()
+        one.create_table("prod", "numbers", "id long, name string")
+        one.insert("prod", "numbers", spark.range(3).selectExpr("'a' as name", "id"))
+    layers.truncate("prod", "numbers")
+    assert [tuple(r) for r in layers.row_counts().collect()] == [("prod", "numbers", 0)]
+    layers.drop()
+    assert [tuple(r) for r in other.row_counts().collect()] == [("prod", "numbers", 3)]
 
 
-def test_registered_stream_query(spark, sf0001):
-    assert_same(service_stream_load(spark, sf0001), sr.SERVICE_FULL_LOAD_SQL, sf0001)
+def test_registered_daily_queries(spark, sf0001):
+    assert_same(sr.service_incremental_load(spark, sf0001), sr.SERVICE_INCREMENTAL_LOAD_SQL, sf0001)
