@@ -10,11 +10,11 @@ from tessera.session import fresh_dir
 BROADCAST_BYTES = 64 << 20
 
 
-def written(rows: DataFrame, purpose: str) -> DataFrame:
+def written(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """The rows as a table in the cluster's shared folder, so later steps neither redo
     them nor depend on the executors that made them."""
     path = fresh_dir(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
