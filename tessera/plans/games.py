@@ -9,13 +9,18 @@ line-ups).  Loads are insert-if-absent, so reruns add nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import case, coded, concat_key
-from tessera.operators.relational import assign_ids, insert_ignore, orphans, rows_at_extremes
+from tessera.operators.relational import insert_ignore, orphans, rows_at_extremes
 from tessera.session import fresh_dir
+from tessera.sources.files import dump_csv, load_csv
 from tessera.sources.schemas import GAME_SIDE_STATS
 from tessera.sources.tables import read_input
 
@@ -83,22 +88,27 @@ def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
 
 
-def _publish(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
+def load_absent(incoming: DataFrame, path: str, keys: Sequence[str], number: str | None = None) -> DataFrame:
+    """Append to the table at ``path`` the rows whose key it lacks; make the table if there is none.
 
-def _load_absent(incoming: DataFrame, path: str, key: str) -> DataFrame:
-    """Append to the table at ``path`` the rows whose key it lacks; make the table if there is none."""
+    Stored rows stay as they are, and NULLs in a key equal each other.  With ``number``,
+    new rows get an ID of that name above all stored ones; IDs are unique but may skip numbers.
+    """
     spark = incoming.sparkSession
+    columns = [*([number] if number else []), *incoming.columns]
     try:
         stored = spark.read.parquet(path)
+        known = stored.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        fresh = incoming.join(known, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_anti")
+        last = F.coalesce(stored.select(F.max(number)).scalar(), F.lit(0)) if number else None
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        stored = _empty_like(spark, incoming)
-    fresh = incoming.dropDuplicates([key]).join(stored.select(key), key, "left_anti")
-    fresh.select(*incoming.columns).write.mode("append").parquet(path)
+        fresh, last = incoming, F.lit(0)
+    fresh = fresh.dropDuplicates(list(keys))
+    if number:
+        fresh = fresh.withColumn(number, last + 1 + F.monotonically_increasing_id())
+    fresh.select(*columns).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -106,7 +116,7 @@ def game_table(spark: SparkSession, data_dir: str, target: str | None = None) ->
     """Load the game table: one row per game with its derived key, day flag
     and game facts; games already present are kept as they are."""
     incoming = games_table(read_input(spark, data_dir, "game_log"))
-    return _load_absent(incoming, target or fresh_dir(spark, "game"), "game_id")
+    return load_absent(incoming, target or fresh_dir(spark, "game"), ["game_id"])
 
 
 def team_appearances(log: DataFrame) -> DataFrame:
@@ -156,13 +166,11 @@ def person_appearances(log: DataFrame) -> DataFrame:
 
 
 def person_appearance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Person appearances of every game with role codes, written with a dense
-    surrogate appearance ID."""
+    """Person appearances of every game with role codes, loaded with a surrogate
+    appearance ID; appearances already present are kept as they are."""
     apps = person_appearances(read_input(spark, data_dir, "game_log"))
-    with_ids = assign_ids(apps, APPEARANCE_COLUMNS, "appearance_id")
-    written = _publish(with_ids.select("appearance_id", *APPEARANCE_COLUMNS),
-                       target or fresh_dir(spark, "person-appearance"))
-    return written.select(*APPEARANCE_COLUMNS)
+    stored = load_absent(apps, target or fresh_dir(spark, "person-appearance"), APPEARANCE_COLUMNS, "appearance_id")
+    return stored.select(*APPEARANCE_COLUMNS)
 
 
 def persons(codes: DataFrame) -> DataFrame:
@@ -173,7 +181,7 @@ def persons(codes: DataFrame) -> DataFrame:
 def person_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Person lookup loaded insert-if-absent: one row per person code."""
     incoming = persons(read_input(spark, data_dir, "person_codes"))
-    return _load_absent(incoming, target or fresh_dir(spark, "person"), "person_id")
+    return load_absent(incoming, target or fresh_dir(spark, "person"), ["person_id"])
 
 
 def appearance_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,10 +237,26 @@ def normalized_tables(log: DataFrame, codes: DataFrame) -> dict[str, DataFrame]:
         "team": team,
         "game": games,
         "team_appearance": teams,
-        "person_appearance": assign_ids(people, APPEARANCE_COLUMNS, "appearance_id"),
+        "person_appearance": people,
     }
 
 
+# Keys of the normalised tables.
+TABLE_KEYS = {
+    "person": ["person_id"], "park": ["park_id"], "league": ["league_id"], "appearance_type": ["appearance_type_id"],
+    "team": ["team_id"], "game": ["game_id"], "team_appearance": ["game_id", "home"], "person_appearance": APPEARANCE_COLUMNS,
+}
+
+
+def load_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Load each table into the one of its name under ``root``, absent rows only."""
+    def load(name: str) -> DataFrame:
+        return load_absent(tables[name], f"{root}/{name}", TABLE_KEYS[name], "appearance_id" if name == "person_appearance" else None)
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        return dict(zip(tables, pool.map(load, tables)))
+
+
 # Foreign keys of the normalised tables: column, and the table whose key of that name it points to.
 FOREIGN_KEYS = {
     "person_appearance": [("person_id", "person"), ("appearance_type_id", "appearance_type"), ("game_id", "game"),
@@ -249,16 +273,41 @@ def broken_keys(tables: dict[str, DataFrame], name: str) -> dict[str, int]:
 
 
 def game_log_normalize(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the eight normalised tables and report, per table, its rows and
+    """Load the eight normalised tables and report, per table, its rows and
     how often a row breaks one of its foreign keys."""
     root = target or fresh_dir(spark, "game-log-normalized")
     tables = normalized_tables(read_input(spark, data_dir, "game_log"),
                                read_input(spark, data_dir, "person_codes"))
-    written = {name: _publish(df, f"{root}/{name}") for name, df in tables.items()}
+    written = load_tables(tables, root)
     rows = [(name, df.count(), sum(broken_keys(written, name).values())) for name, df in written.items()]
     return spark.createDataFrame(rows, "table_name string, rows long, broken_keys long")
 
 
+# The season of a game, from its yyyymmdd date.
+SEASON = "CAST(date DIV 10000 AS INT)"
+
+
+def load_season(log: DataFrame, season: int, root: str) -> None:
+    """Load one season's log rows into the game and appearance tables under ``root``; new rows carry the ``season``."""
+    tables = {"game": games_table(log), "team_appearance": team_appearances(log), "person_appearance": person_appearances(log)}
+    load_tables({name: rows.withColumn("season", F.lit(season)) for name, rows in tables.items()}, root)
+
+
+def game_log_season_loads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the log as one CSV file a season, load the files in season order, and report what each one added."""
+    root = target or fresh_dir(spark, "game-log-seasons")
+    log = read_input(spark, data_dir, "game_log").withColumn("season", F.expr(SEASON))
+    dump_csv(log.repartition("season"), f"{root}/files", ["season"])
+    files = load_csv(spark, f"{root}/files", log.schema)
+    sizes = files.groupBy("season").agg(F.count("*").alias("log_rows"))
+    for season in sorted(row["season"] for row in sizes.collect()):
+        load_season(load_csv(spark, f"{root}/files/season={season}", log.drop("season").schema), season, root)
+    for name, count in [("game", "games"), ("team_appearance", "team_appearances"), ("person_appearance", "person_appearances")]:
+        added = spark.read.parquet(f"{root}/{name}").groupBy("season").agg(F.count("*").alias(count))
+        sizes = sizes.join(added, "season", "left").withColumn(count, F.coalesce(count, F.lit(0)))
+    return sizes
+
+
 _GAMES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY date, h_name, number_of_game) AS rn FROM game_log
@@ -312,6 +361,13 @@ def _person_sql() -> str:
 # Reference SQL (DuckDB) for the person appearances.
 PERSON_APPEARANCE_SQL = _person_sql()
 
+# Reference SQL (DuckDB) for what each season's file adds.
+GAME_LOG_SEASON_LOADS_SQL = f"""
+WITH people AS (SELECT CAST(substr(game_id, length(game_id) - 8, 4) AS INTEGER) AS season, count(*) AS n FROM ({PERSON_APPEARANCE_SQL}) GROUP BY ALL),
+logs AS (SELECT CAST(date // 10000 AS INTEGER) AS season, count(*) AS log_rows, count(DISTINCT (date, h_name, number_of_game)) AS games FROM game_log GROUP BY ALL)
+SELECT season, log_rows, games, 2 * games AS team_appearances, coalesce(n, 0) AS person_appearances FROM logs LEFT JOIN people USING (season)
+"""
+
 # Reference SQL (DuckDB) for the person table.
 PERSON_TABLE_SQL = "SELECT id AS person_id, first AS first_name, last AS last_name FROM person_codes"
 

@@ -90,3 +90,26 @@ def test_each_broken_key_is_counted(spark):
     }
     for name, keys in gm.FOREIGN_KEYS.items():
         assert gm.broken_keys(tables, name) == {key: 1 for key, _ in keys}
+
+
+def test_season_files_load_once(spark, odd_dir, scratch):
+    rows = gm.read_input(spark, odd_dir, "game_log").filter("date >= 20130000")
+    rows.write.parquet(f"{scratch}/game_log.parquet")
+    report = gm.game_log_season_loads(spark, scratch, f"{scratch}/tables")
+    assert_same(report, gm.GAME_LOG_SEASON_LOADS_SQL, scratch)
+
+    def stored():
+        return {name: sorted(map(str, spark.read.parquet(f"{scratch}/tables/{name}").collect())) for name in ("game", "team_appearance", "person_appearance")}
+
+    before = stored()
+    again = gm.load_csv(spark, f"{scratch}/tables/files/season=2014", rows.schema)
+    assert sorted(map(str, again.collect())) == sorted(map(str, rows.filter("date div 10000 = 2014").collect()))
+    gm.load_season(again, 2014, f"{scratch}/tables")
+    assert stored() == before
+    people = spark.read.parquet(f"{scratch}/tables/person_appearance")
+    assert people.select("appearance_id").distinct().count() == people.count()
+
+
+def test_all_tables_load_twice(spark, sf0001, scratch):
+    first = sorted(gm.game_log_normalize(spark, sf0001, scratch).collect())
+    assert sorted(gm.game_log_normalize(spark, sf0001, scratch).collect()) == first
