@@ -8,12 +8,17 @@ features.  The eight factor reports share one scan: factors are unpivoted to
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import (above, capped_bucket, cut, days_between,
                                       hour_of, parse_iso, recode)
 from tessera.operators.aggregates import describe, histogram
+from tessera.operators.relational import one_hot
 from tessera.sources.tables import read_input
 
 # Snake-case names of the raw columns, in file order.
@@ -64,6 +69,49 @@ def appointment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features(read_input(spark, data_dir, "appointments"))
 
 
+def forecast_inputs(feats: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Numeric inputs, never NULL, known when an appointment is booked; and their names."""
+    known = feats.columns
+    df = one_hot(feats, "days_between_group", LEAD_TIME_LABELS, "lead_")
+    df = one_hot(df, "generation", range(1, 10), "generation_")
+    df = one_hot(df, "gender", ["F", "M"], "gender_")
+    df = one_hot(df.withColumn("weekday", F.dayofweek("appointment_at")), "weekday", range(1, 8), "weekday_").drop("weekday")
+    flags = ["scholarship", "hypertension", "diabetes", "alcoholism", "is_handicapped", "sms_received"]
+    df = df.withColumns({f"has_{f}": F.coalesce((F.col(f).cast("int") > 0).cast("int"), F.lit(0)) for f in flags})
+    df = df.withColumn("lead_log", F.log1p(F.greatest(F.coalesce("days_between", F.lit(0)), F.lit(0))))
+    return df, [c for c in df.columns if c not in known]
+
+
+def forecast(feats: DataFrame, split_date: str | None = None, penalty: float = 0.02) -> DataFrame:
+    """Chance of a no-show for appointments on or after ``split_date`` (by default the
+    latest month), from a logistic regression on earlier ones.
+
+    Without both outcomes among the earlier appointments there is nothing to learn;
+    every appointment then gets their no-show rate with one of each outcome added.
+    """
+    start = F.lit(split_date).cast("date") if split_date else feats.select(F.trunc(F.max("appointment_at"), "month")).scalar()
+    inputs, names = forecast_inputs(feats)
+    past = inputs.filter((F.col("appointment_at") < start) & F.col("no_show").isNotNull())
+    future = inputs.filter(F.col("appointment_at") >= start)
+    total, missed = past.select(F.count("*"), F.coalesce(F.sum("no_show"), F.lit(0))).first()
+    if 0 < missed < total:
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=names, outputCol="inputs"),
+            LogisticRegression(featuresCol="inputs", labelCol="no_show", probabilityCol="chances", regParam=penalty, maxIter=100),
+        ]).fit(past)
+        chance = vector_to_array("chances")[1]
+        future = model.transform(future)
+    else:
+        chance = F.lit((missed + 1) / (total + 2))
+    return future.select("appointment_id", F.to_date("appointment_at").alias("appointment_date"), "no_show",
+                         F.least(F.greatest(chance, F.lit(1e-6)), F.lit(1 - 1e-6)).alias("no_show_probability"))
+
+
+def no_show_forecast(spark: SparkSession, data_dir: str, split_date: str | None = None) -> DataFrame:
+    """Chance that a patient misses each appointment of the latest month."""
+    return forecast(appointment_features(spark, data_dir), split_date)
+
+
 def rates_by_factors(feats: DataFrame, factors=REPORT_FACTORS) -> DataFrame:
     levels = feats.select("no_show", F.inline(F.array(*[
         F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in factors])))

@@ -9,6 +9,9 @@ likelihood optimum is read off cell counts exactly instead of iterating.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,6 +205,70 @@ def country_conversion_logit(spark: SparkSession, data_dir: str, intercept: bool
     return country_logit(joined, intercept)
 
 
+def interaction_logit(joined: DataFrame, base: str = "UK") -> DataFrame:
+    """Logistic regression of conversion on page, country and their interaction.
+
+    The model has one parameter for each of the six country-page cells, so its terms
+    are sums and differences of the cells' log odds.  A likelihood-ratio test compares
+    it with the model without interaction, which is fitted to the same six counts.
+    """
+    counts = joined.filter(F.col("country").isin(MODEL_COUNTRIES)).groupBy("country", F.col("landing_page").alias("page")).agg(
+        F.count("*").alias("n"), F.sum("converted").alias("converted"))
+    cells = np.zeros((len(MODEL_COUNTRIES), 2, 2))
+    for row in counts.collect():
+        cells[MODEL_COUNTRIES.index(row["country"]), int(row["page"] == "new_page")] = row["n"] - row["converted"], row["converted"]
+    home, others = MODEL_COUNTRIES.index(base), [c for c in MODEL_COUNTRIES if c != base]
+    terms = {"intercept": [(home, 0, 1)], "ab_page": [(home, 1, 1), (home, 0, -1)]}
+    for name in others:
+        at = MODEL_COUNTRIES.index(name)
+        terms[name] = [(at, 0, 1), (home, 0, -1)]
+        terms[f"ab_page:{name}"] = [(at, 1, 1), (at, 0, -1), (home, 1, -1), (home, 0, 1)]
+    statistic = interaction_statistic(cells)
+    tail = None if statistic is None else math.exp(-statistic / 2)  # chi-squared with 2 degrees of freedom
+    rows = []
+    for term, parts in terms.items():
+        used = [cells[c, page] for c, page, _ in parts]
+        figures = (None,) * 5
+        if all(cell.min() > 0 for cell in used):
+            coef = float(sum(sign * math.log(cell[1] / cell[0]) for (_, _, sign), cell in zip(parts, used)))
+            error = math.sqrt(sum((1 / cell).sum() for cell in used))
+            figures = coef, error, coef / error, math.erfc(abs(coef / error) / math.sqrt(2)), math.exp(coef)
+        rows.append((term, *figures, int(cells.sum()), statistic, tail))
+    return joined.sparkSession.createDataFrame(
+        rows, "term string, coef double, std_err double, z double, p_value double, odds_ratio double, n_obs long, lr_statistic double, lr_p_value double")
+
+
+def interaction_statistic(cells: np.ndarray, tolerance: float = 1e-12) -> float | None:
+    """Twice the log likelihood that country-page interaction adds; None if a cell of ``cells[country, page, outcome]`` is empty.
+
+    The additive model is fitted by scaling to the observed margins in turn, which
+    also reaches the limit where a coefficient grows without bound.
+    """
+    sizes = cells.sum(2)
+    if (sizes == 0).any():
+        return None
+
+    def log_likelihood(expected: np.ndarray) -> float:
+        seen = cells > 0
+        return float((cells[seen] * np.log((expected / expected.sum(2, keepdims=True))[seen])).sum())
+
+    expected, before = np.ones_like(cells), -math.inf
+    for _ in range(100_000):
+        for axis in range(3):
+            margin = expected.sum(axis, keepdims=True)
+            expected = expected * np.divide(cells.sum(axis, keepdims=True), margin, out=np.zeros_like(margin), where=margin > 0)
+        now = log_likelihood(expected)
+        if now - before <= tolerance * abs(now):
+            break
+        before = now
+    return max(0.0, 2 * (log_likelihood(cells) - now))
+
+
+def experiment_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the new page works differently from country to country."""
+    return interaction_logit(with_countries(_clean(spark, data_dir), read_input(spark, data_dir, "ab_countries")))
+
+
 def country_rates(joined: DataFrame) -> DataFrame:
     return (joined.groupBy("country", "landing_page")
             .agg(F.count(F.lit(1)).alias("rows"),
