@@ -30,13 +30,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 Piece = tuple[int, int, bytes, int]
 
+# The vocabulary's one control token, which follows its merges; a text that holds it gets its id.
+END_OF_TEXT = "<|endoftext|>"
+
 
 @lru_cache(1)
 def _encoding(ranks_file: str) -> tiktoken.Encoding:
     """One encoding for all tasks of a Python worker."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def cut(tokens: int, capacity: int, waste: float = 0.01) -> list[int]:
@@ -107,7 +110,7 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 2048,
                 ids = batch.column(0).to_pylist()
                 for at, part in slices(batch.column(1)):
                     for k, text in enumerate(part.to_pylist()):
-                        yield ids[at + k], np.array(encoding.encode_ordinary(text), "<u4").tobytes() + end
+                        yield ids[at + k], np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes() + end
 
         rows: list[tuple] = []
         for number, sequence in enumerate(pack(encoded(), capacity)):
