@@ -20,8 +20,8 @@ from tessera.llm.shared import identified, written
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike any known language; the language found replaces `lang`."""
-    found = docs.withColumn("_found", language_of(F.col("text"), fit_language_model(docs), spark))
-    return found.filter("_found.accepted").withColumn("lang", F.col("_found.lang")).select(*docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("document"), language_of(F.col("text"), fit_language_model(docs), spark).alias("found"))
+    return found.filter("found.accepted").select(F.col("document").withField("lang", F.col("found.lang")).alias("document")).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return find_passages(docs, benchmark).filter(~contaminated()).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    return find_passages(rows, benchmark).filter(~contaminated()).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
