@@ -50,10 +50,6 @@ def recode(col: Column | str, mapping: Mapping[object, object], strict: bool = F
     return value
 
 
-def or_default(col: Column | str, value: object) -> Column:
-    return F.coalesce(_c(col), F.lit(value))
-
-
 def per_period(amount: Column | str, periods: Column | str) -> Column:
     """amount / periods, a period count of 0 counting as 1; NULL propagates."""
     p = _c(periods)
@@ -111,12 +107,6 @@ def option_count(col: Column | str, sep: str = ",") -> Column:
     return F.size(F.split(_c(col), F.lit(sep), -1))
 
 
-def flatten_items(df, array_col: str, position: str = "pos", item: str = "item"):
-    """One row per array element with its 0-based position; empty and NULL
-    arrays give no rows."""
-    return df.select("*", F.posexplode(array_col).alias(position, item)).drop(array_col)
-
-
 def matches_any(col: Column | str, patterns) -> Column:
     """Case-sensitive, unanchored regular-expression match of any pattern,
     patterns used verbatim; NULL text gives NULL (false in a filter)."""

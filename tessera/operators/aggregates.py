@@ -31,20 +31,6 @@ def frequencies(df: DataFrame, col: str | Sequence[str], count: str = "count",
     return counts.withColumn(percentage, F.lit(100.0) * F.col(count) / total)
 
 
-def n_distinct(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    """Exact distinct counts, NULL not counted, one column per input."""
-    exprs = []
-    for c in cols:
-        col = F.col(c) if isinstance(c, str) else c
-        exprs.append(F.count_distinct(col))
-    return df.agg(*exprs)
-
-
-def group_span(df: DataFrame, by: str | Sequence[str], col: str) -> DataFrame:
-    return df.groupBy(*_cols(by)).agg(F.min(col).alias("first"), F.max(col).alias("last"),
-                                      F.count(F.lit(1)).alias("rows"))
-
-
 def unpivot_values(df: DataFrame, cols: Sequence[str], name: str = "column_name",
                    value: str = "value", cast: str = "double") -> DataFrame:
     """One (column name, value) row per input row and column, in one scan."""

@@ -92,14 +92,6 @@ def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
     return child.filter(F.col(fk).isNotNull()).join(keys, on=fk, how="left_anti")
 
 
-def semi_join(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return df.join(other, on=_cols(on), how="left_semi")
-
-
-def anti_join(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return df.join(other, on=_cols(on), how="left_anti")
-
-
 def rows_at_extremes(df: DataFrame, col: str, label: str = "which") -> DataFrame:
     """Rows whose ``col`` equals its minimum ('first') or maximum ('last')."""
     lo = df.select(F.min(col)).scalar()
@@ -109,13 +101,6 @@ def rows_at_extremes(df: DataFrame, col: str, label: str = "which") -> DataFrame
     return first.unionByName(last)
 
 
-def pick_labels(df: DataFrame, col: str, labels: Sequence[str], position: str = "position") -> DataFrame:
-    """Keep the named values of ``col`` and attach their 1-based place in ``labels``."""
-    wanted = F.array(*[F.lit(v) for v in labels])
-    return (df.filter(F.col(col).isin(list(labels)))
-            .withColumn(position, F.array_position(wanted, F.col(col)).cast("int")))
-
-
 def first_match(left: DataFrame, catalog: DataFrame, left_keys: Sequence[str],
                 catalog_keys: Sequence[str], rank_by: Sequence[str], value: str,
                 normalize=F.lower) -> DataFrame:

@@ -110,13 +110,6 @@ def team_season_series(spark: SparkSession, data_dir: str,
     return season_series(table, chosen)
 
 
-def team_series_wide(series: DataFrame, metric: str, teams: Sequence[int]) -> DataFrame:
-    """A series side by side: one row per (league, season), one column per
-    chosen team holding ``metric``."""
-    return (series.groupBy("league_id", "season")
-            .pivot("team_api_id", list(teams)).agg(F.first(metric)))
-
-
 def _by_regressor(table: DataFrame) -> DataFrame:
     return table.select("league_id", "points", F.inline(F.array(
         F.struct(F.lit("gf").alias("regressor"), F.col("gf").alias("x")),
