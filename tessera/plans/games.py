@@ -287,10 +287,15 @@ def game_log_normalize(spark: SparkSession, data_dir: str, target: str | None =
 SEASON = "CAST(date DIV 10000 AS INT)"
 
 
-def load_season(log: DataFrame, season: int, root: str) -> None:
-    """Load one season's log rows into the game and appearance tables under ``root``; new rows carry the ``season``."""
+def load_season(log: DataFrame, root: str) -> None:
+    """Load one season's log rows into the game and appearance tables under ``root``; new rows carry the season.
+
+    The season comes from the game's key, not as a constant, so that Spark compiles the
+    wide reshaping once for all files.
+    """
     tables = {"game": games_table(log), "team_appearance": team_appearances(log), "person_appearance": person_appearances(log)}
-    load_tables({name: rows.withColumn("season", F.lit(season)) for name, rows in tables.items()}, root)
+    season = F.expr("CAST(substr(game_id, length(game_id) - 8, 4) AS INT)")
+    load_tables({name: rows.withColumn("season", season) for name, rows in tables.items()}, root)
 
 
 def game_log_season_loads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -301,7 +306,7 @@ def game_log_season_loads(spark: SparkSession, data_dir: str, target: str | None
     files = load_csv(spark, f"{root}/files", log.schema)
     sizes = files.groupBy("season").agg(F.count("*").alias("log_rows"))
     for season in sorted(row["season"] for row in sizes.collect()):
-        load_season(load_csv(spark, f"{root}/files/season={season}", log.drop("season").schema), season, root)
+        load_season(load_csv(spark, f"{root}/files/season={season}", log.drop("season").schema), root)
     for name, count in [("game", "games"), ("team_appearance", "team_appearances"), ("person_appearance", "person_appearances")]:
         added = spark.read.parquet(f"{root}/{name}").groupBy("season").agg(F.count("*").alias(count))
         sizes = sizes.join(added, "season", "left").withColumn(count, F.coalesce(count, F.lit(0)))

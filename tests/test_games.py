@@ -104,7 +104,7 @@ def test_season_files_load_once(spark, odd_dir, scratch):
     before = stored()
     again = gm.load_csv(spark, f"{scratch}/tables/files/season=2014", rows.schema)
     assert sorted(map(str, again.collect())) == sorted(map(str, rows.filter("date div 10000 = 2014").collect()))
-    gm.load_season(again, 2014, f"{scratch}/tables")
+    gm.load_season(again, f"{scratch}/tables")
     assert stored() == before
     people = spark.read.parquet(f"{scratch}/tables/person_appearance")
     assert people.select("appearance_id").distinct().count() == people.count()
