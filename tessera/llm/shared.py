@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -18,6 +21,21 @@ def written(rows: DataFrame, purpose: str, compression: str | None = None) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark deletes the shuffle files of each action when the action ends.
+
+    Otherwise they stay until the driver collects garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def small_side(rows: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """The rows marked for broadcast if `row_bytes` each keeps them within the limit;
     otherwise unmarked, and Spark joins them by a shuffle."""
