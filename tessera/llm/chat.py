@@ -39,13 +39,23 @@ class PartVisitor:
     tokens_per_unit = {"image": 256, "audio": 25, "document": 600}
 
     def text(self, part: Column) -> Column:
-        return escape(F.coalesce(part.text, F.lit("")))
+        return F.coalesce(part.text, F.lit(""))
 
     def attachment(self, part: Column, at: Column) -> Column:
         return F.concat(F.lit("<|"), part.kind, F.lit(":"), at.cast("string"), F.lit("|>"))
 
     def visit(self, part: Column, at: Column) -> Column:
-        return F.when(part.kind.isin(*self.tokens_per_unit), self.attachment(part, at)).otherwise(self.text(part))
+        attached = F.coalesce(part.kind.isin(*self.tokens_per_unit), F.lit(False))
+        return F.struct(attached.alias("attached"), F.when(attached, self.attachment(part, at)).otherwise(self.text(part)).alias("text"))
+
+    def content(self, parts: Column) -> Column:
+        """All parts in order.  Texts that follow each other are escaped as one, since a control string may span them."""
+        state = lambda done, pending: F.struct(done.alias("done"), pending.alias("pending"))
+        return F.aggregate(
+            F.transform(parts, self.visit), state(F.lit(""), F.lit("")),
+            lambda now, p: F.when(p.attached, state(F.concat(now.done, escape(now.pending), p.text), F.lit("")))
+            .otherwise(state(now.done, F.concat(now.pending, p.text))),
+            lambda now: F.concat(now.done, escape(now.pending)))
 
     def tokens(self, part: Column) -> Column:
         per_unit = F.lit(0)
@@ -76,7 +86,7 @@ def format_turns(turns: DataFrame, visitor: PartVisitor | None = None, learn_fro
     visitor = visitor or PartVisitor()
     parts = F.coalesce("parts", F.array().cast(PARTS))
     head = F.concat(F.lit(TURN), escape(F.coalesce("role", F.lit(""))), F.lit(CONTENT))
-    content = F.array_join(F.transform(parts, visitor.visit), "")
+    content = visitor.content(parts)
     return turns.select(
         "conv_id", "turn", "role", head.alias("head"), content.alias("content"), visitor.attachments(parts).alias("attachments")
     ).select("conv_id", "turn", F.concat("head", "content", F.lit(END)).alias("formatted"), F.length("head").alias("loss_start"),
