@@ -40,8 +40,9 @@ _DOUBLE = re.compile(r"([^\W\d_])\1", re.I)
 _FOLDED = str.maketrans({chr(i): None for i in range(128) if not chr(i).isalpha()} | {"l": "i"} | {sign: letters[0].replace("l", "i") for sign, letters in LOOKALIKES.items()})
 _BYTES = bytes(ord(_FOLDED.get(i) or chr(i)) for i in range(256))
 _UNLETTERED = bytes(i for i in range(256) if not chr(i).isspace() and not chr(i).isalpha() and not _FOLDED.get(i))
-#: Four or more single characters with blanks between.
-_SPREAD = re.compile(r" \S(?: \S){3,}(?= )")
+#: Letters that stand apart count as a hidden word from this many on.
+SPREAD = 4
+_SPREAD = re.compile(rf" \S(?: \S){{{SPREAD - 1},}}(?= )")
 _AROUND = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum())
 
 #: a-z and the Latin-1 letters, each with a number; 0 is everything else.
@@ -160,16 +161,37 @@ class Restorer(dict):
         found = set()
         outer = token[0] in LOOKALIKES or token[-1] in LOOKALIKES
         for part in {token, token.lstrip(_AROUND), token.rstrip(_AROUND), core} if outer else (core,):
-            folded = _folded(part)
-            marks = self.shapes.get(_REPEAT.sub(r"\1", folded))
-            if marks:
-                letters, runs = _REPEAT.sub(r"\1", decode(part, self.letters)), _runs(folded)
-                found |= {mark for mark, least in marks if _REPEAT.sub(r"\1", mark) == letters and all(n >= m for n, m in zip(runs, least))}
+            found |= self._behind(part, self.shapes.get(_REPEAT.sub(r"\1", _folded(part)), ()))
         return tuple(found)
 
+    def _behind(self, part: str, marks: Iterable[tuple[str, list[int]]]) -> set[str]:
+        """Those of the marks, which all have the part's shape, that its likeliest letters spell."""
+        if not marks:
+            return set()
+        letters, runs = _REPEAT.sub(r"\1", decode(part, self.letters)), _runs(_folded(part))
+        return {mark for mark, least in marks if _REPEAT.sub(r"\1", mark) == letters and all(n >= m for n, m in zip(runs, least))}
+
     def spread(self, text: str) -> list[str]:
-        """Words whose letters stand apart from each other."""
-        return [decode(m[0].strip(), self.letters) for m in _SPREAD.finditer(f" {text} ")]
+        """Words whose letters stand apart from each other, with any white space between.
+
+        Nothing shows where such a word begins, so the marks are looked for at every place.
+        """
+        runs = [m[0].replace(" ", "") for m in _SPREAD.finditer(f" {' '.join(text.split())} ")]
+        if self.shapes is None:
+            return [decode(run, self.letters) for run in runs]
+        return [mark for run in set(runs) for mark in self._within(run)]
+
+    def _within(self, run: str) -> Iterator[str]:
+        signs = [(sign, folded[0]) for sign in run if (folded := _folded(sign))]
+        starts = [i for i, (_, letter) in enumerate(signs) if i == 0 or letter != signs[i - 1][1]] + [len(signs)]
+        outline = "".join(signs[i][1] for i in starts[:-1])
+        for shape, marks in self.shapes.items():
+            marks, at = [m for m in marks if len(m[0]) >= SPREAD], outline.find(shape)
+            while marks and at >= 0:
+                part = "".join(sign for sign, _ in signs[starts[at]:starts[at + len(shape)]])
+                if any(map(str.isalpha, part)):
+                    yield from self._behind(part, marks)
+                at = outline.find(shape, at + 1)
 
     def words(self, text: str) -> set[str]:
         found = set(self.spread(text))
