@@ -16,8 +16,9 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tessera.functions.scalar import case, coded, concat_key
+from tessera.functions.scalar import case, concat_key
 from tessera.operators.relational import insert_ignore, orphans, rows_at_extremes
 from tessera.session import fresh_dir
 from tessera.sources.files import dump_csv, load_csv
@@ -96,8 +97,9 @@ def load_absent(incoming: DataFrame, path: str, keys: Sequence[str], number: str
     """
     spark = incoming.sparkSession
     columns = [*([number] if number else []), *incoming.columns]
+    schema = StructType([*([StructField(number, LongType())] if number else []), *incoming.schema.fields])
     try:
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(schema).parquet(path)
         known = stored.select(*[F.col(k).alias(f"_{k}") for k in keys])
         fresh = incoming.join(known, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_anti")
         last = F.coalesce(stored.select(F.max(number)).scalar(), F.lit(0)) if number else None
@@ -109,7 +111,7 @@ def load_absent(incoming: DataFrame, path: str, keys: Sequence[str], number: str
     if number:
         fresh = fresh.withColumn(number, last + 1 + F.monotonically_increasing_id())
     fresh.select(*columns).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def game_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -120,15 +122,11 @@ def game_table(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 
 def team_appearances(log: DataFrame) -> DataFrame:
-    g = with_game_id(distinct_games(log))
-
-    def side(prefix: str, home: bool) -> Column:
-        return F.struct(F.lit(home).alias("home"), F.col(f"{prefix}_name").alias("team_id"),
-                        F.col(f"{prefix}_league").alias("league_id"), F.col(f"{prefix}_score").alias("score"),
-                        F.col(f"{prefix}_line_score").alias("line_score"),
-                        *[F.col(f"{prefix}_{s}").alias(s) for s in GAME_SIDE_STATS])
+    def side(prefix: str, home: str) -> str:
+        stats = ", ".join(f"{prefix}_{s} AS {s}" for s in ["score", "line_score", *GAME_SIDE_STATS])
+        return f"struct({home} AS home, {prefix}_name AS team_id, {prefix}_league AS league_id, {stats})"
 
-    return g.select("game_id", F.inline(F.array(side("v", False), side("h", True))))
+    return with_game_id(distinct_games(log)).selectExpr("game_id", f"inline(array({side('v', 'false')}, {side('h', 'true')}))")
 
 
 def team_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,31 +136,26 @@ def team_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_appearances(log: DataFrame) -> DataFrame:
-    g = with_game_id(distinct_games(log))
-    home_won = F.col("h_score") > F.col("v_score")
-    home_lost = F.col("h_score") < F.col("v_score")
-    winner = F.when(home_won, F.col("h_name")).otherwise(F.col("v_name"))
-    loser = F.when(home_lost, F.col("h_name")).otherwise(F.col("v_name"))
+    winner = "CASE WHEN h_score > v_score THEN h_name ELSE v_name END"
+    loser = "CASE WHEN h_score < v_score THEN h_name ELSE v_name END"
 
-    def entry(person: str, team: Column, code: Column | str) -> Column:
-        code = F.lit(code) if isinstance(code, str) else code
-        return F.struct(team.cast("string").alias("team_id"), F.col(person).alias("person_id"),
-                        code.alias("appearance_type_id"))
+    def entry(person: str, team: str, code: str) -> str:
+        return f"struct(CAST({team} AS STRING) AS team_id, {person} AS person_id, {code} AS appearance_type_id)"
 
-    entries = [entry(col, F.lit(None), code) for col, code in UMPIRES]
+    entries = [entry(col, "NULL", f"'{code}'") for col, code in UMPIRES]
     for side in ("v", "h"):
-        entries.append(entry(f"{side}_manager_id", F.col(f"{side}_name"), "MM"))
-        entries.append(entry(f"{side}_starting_pitcher_id", F.col(f"{side}_name"), "PSP"))
-    entries += [entry("winning_pitcher_id", winner, "AWP"), entry("saving_pitcher_id", winner, "ASP"),
-                entry("winning_rbi_batter_id", winner, "AWB"), entry("losing_pitcher_id", loser, "ALP")]
+        entries.append(entry(f"{side}_manager_id", f"{side}_name", "'MM'"))
+        entries.append(entry(f"{side}_starting_pitcher_id", f"{side}_name", "'PSP'"))
+    entries += [entry("winning_pitcher_id", winner, "'AWP'"), entry("saving_pitcher_id", winner, "'ASP'"),
+                entry("winning_rbi_batter_id", winner, "'AWB'"), entry("losing_pitcher_id", loser, "'ALP'")]
     for side in ("v", "h"):
         for slot in range(1, 10):
-            player = f"{side}_player_{slot}_id"
-            entries.append(entry(player, F.col(f"{side}_name"), f"O{slot}"))
-            entries.append(entry(player, F.col(f"{side}_name"), coded("D", F.col(f"{side}_player_{slot}_def_pos"))))
+            player = f"{side}_player_{slot}"
+            entries.append(entry(f"{player}_id", f"{side}_name", f"'O{slot}'"))
+            entries.append(entry(f"{player}_id", f"{side}_name", f"'D' || TRY_CAST({player}_def_pos AS INT)"))
     # A person can hold one role twice in a game's row, never across games.
-    rows = g.select("game_id", F.inline(F.array_distinct(F.array(*entries))))
-    return rows.filter(F.col("person_id").isNotNull()).select(*APPEARANCE_COLUMNS)
+    rows = with_game_id(distinct_games(log)).selectExpr("game_id", f"inline(array_distinct(array({', '.join(entries)})))")
+    return rows.filter("person_id IS NOT NULL").select(*APPEARANCE_COLUMNS)
 
 
 def person_appearance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -306,7 +299,7 @@ def game_log_season_loads(spark: SparkSession, data_dir: str, target: str | None
     files = load_csv(spark, f"{root}/files", log.schema)
     sizes = files.groupBy("season").agg(F.count("*").alias("log_rows"))
     for season in sorted(row["season"] for row in sizes.collect()):
-        load_season(load_csv(spark, f"{root}/files/season={season}", log.drop("season").schema), root)
+        load_season(files.filter(F.col("season") == season), root)
     for name, count in [("game", "games"), ("team_appearance", "team_appearances"), ("person_appearance", "person_appearances")]:
         added = spark.read.parquet(f"{root}/{name}").groupBy("season").agg(F.count("*").alias(count))
         sizes = sizes.join(added, "season", "left").withColumn(count, F.coalesce(count, F.lit(0)))
