@@ -137,6 +137,22 @@ def range_chunks(df: DataFrame, order_by: Sequence[str | Column], partitions: in
             .withColumn("_local", F.col("_place").bitwiseAND((1 << 33) - 1) + 1).drop("_place"))
 
 
+def running_max(ranged: DataFrame, by: Sequence[str], value: Column, name: str, before: bool = False) -> DataFrame:
+    """The greatest ``value`` of a group's rows up to each row, or ``before`` it, as a new column.
+
+    ``ranged`` comes from ``range_chunks``, sorted by the group first.  Each chunk looks
+    at its own rows and one value for the chunks before it, so a group of any size is
+    spread over tasks.  NULL values are passed over.
+    """
+    by = list(by)
+    rows = ranged.withColumn("_value", value)
+    upto = Window.partitionBy("_pid", *by).orderBy("_local").rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy("_pid", *by).agg(F.max("_value").alias("_value")).select("_pid", *by, F.max("_value").over(earlier).alias("_earlier"))
+    return (rows.withColumn("_here", F.max("_value").over(upto)).join(chunks, ["_pid", *by])
+            .withColumn(name, F.array_max(F.array("_here", "_earlier"))).drop("_value", "_here", "_earlier"))
+
+
 def assign_ids(df: DataFrame, order_by: Sequence[str | Column], name: str = "id", start: int | Column = 1,
                partitions: int | None = None) -> DataFrame:
     """Dense, repeatable surrogate keys start, start+1, ... in ``order_by`` order.

@@ -165,6 +165,39 @@ def logit_glm(df: DataFrame, label: str, features: Sequence[str], intercept: boo
     return df.sparkSession.createDataFrame(rows, "term string, coef double, std_err double, z double, p_value double")
 
 
+def fit_counts_logit(inputs: np.ndarray, n: np.ndarray, successes: np.ndarray, certain: float = 30.0) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood logistic regression on grouped counts: coefficients and standard errors.
+
+    ``inputs`` has a row for each combination of levels, with ``n`` rows of data.  Where a
+    coefficient would grow without bound, some combinations tend to a rate of 0 or 1: once
+    their log odds pass ``certain`` they say no more about the rest and are left out.
+    Coefficients that the remaining ones don't determine are NaN; the others are the limits.
+    """
+    beta = np.zeros(inputs.shape[1])
+    for _ in range(1000):
+        odds = inputs @ beta
+        pure = np.where(successes == 0, -1, np.where(successes == n, 1, 0))
+        open_ = odds * pure < certain
+        inputs, n, successes, odds = inputs[open_], n[open_], successes[open_], odds[open_]
+        if not len(n):
+            break
+        rate = 1 / (1 + np.exp(-odds))
+        root = np.sqrt(n * rate * (1 - rate))
+        step = np.linalg.lstsq(root[:, None] * inputs, (successes - n * rate) / root, rcond=1e-12)[0]
+        # Far from the optimum a whole step can overshoot; log odds then move by at most 2.
+        move = np.abs(inputs @ step).max()
+        beta = beta + step * min(1.0, 2 / max(move, 1e-300))
+        if move < 1e-10:
+            break
+    if not len(n):
+        return np.full(len(beta), np.nan), np.full(len(beta), np.nan)
+    _, size, axes = np.linalg.svd(inputs, full_matrices=True)
+    rank = int((size > 1e-9 * size[0]).sum())
+    unique = (axes[rank:] ** 2).sum(0) < 1e-9
+    errors = np.sqrt(np.diag(np.linalg.pinv((inputs * (n * rate * (1 - rate))[:, None]).T @ inputs, rcond=1e-14, hermitian=True)))
+    return np.where(unique, beta, np.nan), np.where(unique, errors, np.nan)
+
+
 def ols_by_group(df: DataFrame, by: Sequence[str], y: str, x: str) -> DataFrame:
     """Least squares y = intercept + slope x per group, with standard errors,
     t and two-sided p of the slope, R^2 and F, from one grouped aggregate of

@@ -8,6 +8,9 @@ features.  The eight factor reports share one scan: factors are unpivoted to
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +22,7 @@ from tessera.functions.scalar import (above, capped_bucket, cut, days_between,
                                       hour_of, parse_iso, recode)
 from tessera.operators.aggregates import describe, histogram
 from tessera.operators.relational import one_hot
+from tessera.operators.stats import Z_975, fit_counts_logit
 from tessera.sources.tables import read_input
 
 # Snake-case names of the raw columns, in file order.
@@ -35,6 +39,10 @@ LEAD_TIME_LABELS = ["A: Same Day", "B: 1-3 Days", "C: 4-7 Days", "D: 8-14 Days",
 REPORT_FACTORS = ["gender", "generation", "scholarship", "hypertension", "diabetes",
                   "alcoholism", "is_handicapped", "sms_received"]
 
+# Factors whose effects on the odds are estimated together.
+ODDS_FACTORS = ["gender", "generation", "days_between_group", "sms_received", "scholarship", "hypertension",
+                "diabetes", "alcoholism", "is_handicapped"]
+
 # Numeric raw columns that are described.
 NUMERIC_COLUMNS = ["AppointmentID", "Age", "Scholarship", "Hipertension", "Diabetes",
                    "Alcoholism", "Handcap", "SMS_received"]
@@ -128,6 +136,35 @@ def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates_by_factors(appointment_features(spark, data_dir))
 
 
+def odds_by_factors(feats: DataFrame, factors=ODDS_FACTORS) -> DataFrame:
+    """Odds ratio of a no-show for each level of each factor against the factor's smallest
+    level, all other factors held equal.
+
+    The model needs only counts for each combination of levels, of which there are a few
+    thousand however many appointments there are.
+    """
+    cells = feats.dropna(subset=["no_show", *factors]).groupBy(*factors).agg(F.count("*").alias("n"), F.sum("no_show").alias("missed")).collect()
+    n, missed = (np.array([c[name] for c in cells], float) for name in ("n", "missed"))
+    terms = [(f, level, np.array([c[f] == level for c in cells])) for f in factors for level in sorted({c[f] for c in cells})]
+    is_base = [i == 0 or terms[i - 1][0] != factor for i, (factor, _, _) in enumerate(terms)]
+    inputs = np.column_stack([np.ones(len(cells)), *[has for (_, _, has), base in zip(terms, is_base) if not base]])
+    fitted = zip(*(v[1:].tolist() for v in fit_counts_logit(inputs, n, missed))) if cells else iter(())
+    rows = []
+    for (factor, level, has), base in zip(terms, is_base):
+        figures = (1.0, None, None, None) if base else (None,) * 4
+        coef, error = (math.nan, math.nan) if base else next(fitted)
+        if not math.isnan(coef):
+            figures = math.exp(coef), math.erfc(abs(coef / error) / math.sqrt(2)), math.exp(coef - Z_975 * error), math.exp(coef + Z_975 * error)
+        rows.append((factor, str(level).lower() if isinstance(level, bool) else str(level), int(n[has].sum()), int(missed[has].sum()), *figures))
+    return feats.sparkSession.createDataFrame(
+        rows, "factor string, level string, appointments long, no_shows long, odds_ratio double, p_value double, ci_low double, ci_high double")
+
+
+def no_show_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each patient and booking factor changes the odds of a missed appointment."""
+    return odds_by_factors(appointment_features(spark, data_dir))
+
+
 def lead_time_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows, no-shows and the no-show rate per lead-time group."""
     f = appointment_features(spark, data_dir).filter(F.col("days_between_group").isNotNull())

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import case
@@ -99,6 +99,40 @@ def message_text_roundtrip(spark: SparkSession, data_dir: str, target: str | Non
     return read_text(spark, target)
 
 
+def phrases(messages: DataFrame, least_score: float = 30.0, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:
+    """Pairs of neighbouring words, no stop word among them, that occur together more often than chance explains.
+
+    The score is the log-likelihood ratio of two binomial models for the second word:
+    one in which it depends on the first word, and one in which it doesn't.
+    """
+    stop = sorted(set(stop_words))
+    pairs = (messages.select(tokenize("text").alias("t"))
+             .select(F.inline(F.arrays_zip(F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0))).alias("first"),
+                                           F.slice("t", 2, F.size("t")).alias("second"))))
+             .filter(~F.col("first").isin(stop) & ~F.col("second").isin(stop))
+             .groupBy("first", "second").agg(F.count("*").alias("count")))
+    words = token_counts(messages, stop_words)
+    counted = (pairs.join(words.select(F.col("token").alias("first"), F.col("count").alias("c1")), "first")
+               .join(words.select(F.col("token").alias("second"), F.col("count").alias("c2")), "second")
+               .withColumn("n", words.select(F.sum("count")).scalar()))
+    c12, c1, c2, n = (F.col(c).cast("double") for c in ("count", "c1", "c2", "n"))
+
+    def likelihood(k: Column, m: Column, x: Column) -> Column:
+        return k * F.log(F.greatest(x, F.lit(1e-10))) + (m - k) * F.log(F.greatest(1 - x, F.lit(1e-10)))
+
+    score = 2 * (likelihood(c12, c1, c12 / c1) + likelihood(c2 - c12, n - c1, (c2 - c12) / (n - c1))
+                 - likelihood(c12, c1, c2 / n) - likelihood(c2 - c12, n - c1, c2 / n))
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("count", "c1", "c2", "n")}
+    return (counted.filter((F.col("c1") < F.col("n")) & (F.col("c2") < F.col("n")) & (exact["count"] * exact["n"] > exact["c1"] * exact["c2"]))
+            .select(F.concat_ws(" ", "first", "second").alias("phrase"), "count", score.alias("score"))
+            .filter(F.col("score") > least_score))
+
+
+def message_phrases(spark: SparkSession, data_dir: str, least_score: float = 30.0) -> DataFrame:
+    """The two-word phrases of a word cloud over all messages."""
+    return phrases(read_input(spark, data_dir, "messages"), least_score)
+
+
 # Stop words as a SQL list literal for the reference SQL.
 _STOP_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in DEFAULT_STOP_WORDS) + "]"
 _TOKENS_SQL = (r"list_filter(regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]+'), "
@@ -148,3 +182,25 @@ MESSAGE_TOKENS_SQL = f"SELECT message_id, handle_id, {_TOKENS_SQL} AS tokens FRO
 
 # Reference SQL (DuckDB) for the text dump read back.
 MESSAGE_TEXT_ROUNDTRIP_SQL = "SELECT text AS value FROM messages WHERE text IS NOT NULL"
+
+# Reference SQL (DuckDB) for the two-word phrases.
+MESSAGE_PHRASES_SQL = rf"""
+WITH tokens AS (SELECT regexp_extract_all(lower(coalesce(text, '')), '[\p{{L}}\p{{N}}_]+') AS t FROM messages),
+words AS (SELECT w, count(*) AS c FROM (SELECT unnest(t) AS w FROM tokens) WHERE NOT list_contains({_STOP_SQL}, w) GROUP BY w),
+pairs AS (
+  SELECT a, b, count(*) AS c12 FROM (
+    SELECT t[i] AS a, t[i + 1] AS b FROM (SELECT t, unnest(range(1, len(t))) AS i FROM tokens)
+  ) WHERE NOT list_contains({_STOP_SQL}, a) AND NOT list_contains({_STOP_SQL}, b) GROUP BY a, b
+),
+counts AS (
+  SELECT a || ' ' || b AS phrase, c12, x.c AS c1, y.c AS c2, CAST((SELECT sum(c) FROM words) AS BIGINT) AS n
+  FROM pairs JOIN words x ON x.w = a JOIN words y ON y.w = b
+),
+terms AS (
+  SELECT phrase, c12, unnest([1, 1, -1, -1]) AS sign, unnest([c12, c2 - c12, c12, c2 - c12]) AS k, unnest([c1, n - c1, c1, n - c1]) AS m,
+         unnest([c12 / c1, (c2 - c12) / (n - c1), c2 / n, c2 / n]) AS x
+  FROM counts WHERE c1 < n AND c2 < n AND c12 * n > c1 * c2
+)
+SELECT phrase, c12 AS count, 2 * sum(sign * (k * ln(greatest(x, 1e-10)) + (m - k) * ln(greatest(1 - x, 1e-10)))) AS score
+FROM terms GROUP BY phrase, c12 HAVING score > 30
+"""
