@@ -3,8 +3,8 @@
 A text becomes a normalised TF-IDF vector of hashed character trigrams.  The
 training texts of each language are clustered, since one language holds prose,
 lists, headings and mixed pages; a text takes the language of the centroid with
-the greatest cosine.  Texts that are much farther from every centroid than the
-training texts of their length are rejected.
+the greatest cosine.  Texts that are no more like it than texts of a language not
+learned would be are rejected.
 
 Document frequencies cover all training rows.  Only the clustering works on a
 bounded random sample of `sample_per_language` rows for each language.
@@ -99,12 +99,26 @@ def _clusters(unit: np.ndarray, k: int, rounds: int) -> np.ndarray:
     return centres.astype(np.float32)
 
 
+def _floors(own: np.ndarray, foreign: np.ndarray) -> np.ndarray:
+    """The least accepted cosine of each band: a quarter of the way from what texts reach without
+    their own language's centroids to what nearly all reach with them, and clearly below the latter.
+
+    It lies nearer to strange texts, since a good text lost costs more than a strange one
+    kept.  Bands without training texts take theirs from the bands beside them.
+    """
+    def filled(bands: np.ndarray) -> np.ndarray:
+        return pd.Series(bands).interpolate(limit_direction="both").fillna(0).to_numpy()
+
+    own, foreign = filled(own), filled(foreign)
+    return np.minimum(0.25 * own + 0.75 * foreign, 0.6 * own).astype(np.float32)
+
+
 def fit_language_model(train: DataFrame, clusters: int = 4, sample_per_language: int = 500,
-                       rounds: int = 10, slack: float = 0.25, seed: int = 1) -> LanguageModel:
+                       rounds: int = 10, seed: int = 1) -> LanguageModel:
     """Learn from the columns `text` and `lang`; rows where either is null teach nothing.
 
-    `slack` sets the rejection: a text is rejected if its cosine is below that share
-    of what all but a hundredth of the training texts of its length reach.
+    Half of each language's sample is compared with centroids of the other half and with
+    those of all other languages; the gap between the two sets the rejection.
     """
     bounded_batches(train.sparkSession)
     train = train.select(F.col("text").cast("string").alias("text"),
@@ -117,20 +131,33 @@ def fit_language_model(train: DataFrame, clusters: int = 4, sample_per_language:
     weights = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])).astype(np.float32) + np.float32(1)
     sample = train.sampleBy("lang", {k: min(1.0, sample_per_language / n) for k, n in sizes.items()}, seed)
 
+    def described(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        texts = pa.array(rows["text"].sort_values(), pa.large_string())
+        counts = np.concatenate([trigram_counts(t) for _, t in slices(texts)])
+        return vectors(counts, weights), _bands(counts)
+
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.concatenate([trigram_counts(t) for _, t in slices(pa.array(rows["text"], pa.large_string()))])
-        unit = vectors(counts, weights)
-        centres = _clusters(unit, clusters, rounds)
-        best, band = (unit @ centres.T).max(axis=1), _bands(counts)
-        floors = [float(np.quantile(best[band == b], 0.01)) if (band == b).any() else float("nan") for b in range(BANDS)]
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "floors": [floors] * len(centres),
-                             "centre": [c.tolist() for c in centres]})
-
-    found = sample.groupBy("lang").applyInPandas(fit, "lang string, floors array<double>, centre array<float>").collect()
+        centres = _clusters(described(rows)[0], clusters, rounds)
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": [c.tolist() for c in centres]})
+
+    found = sample.groupBy("lang").applyInPandas(fit, "lang string, centre array<float>").collect()
     found.sort(key=lambda r: (r["lang"], r["centre"]))
-    known = pd.DataFrame([r["floors"] for r in found]).astype(float).min().interpolate(limit_direction="both")
-    return LanguageModel(weights, np.array([r["centre"] for r in found], np.float32).reshape(-1, BUCKETS),
-                         [r["lang"] for r in found], (known.fillna(0) * slack).to_numpy(np.float32))
+    names, centroids = [r["lang"] for r in found], np.array([r["centre"] for r in found], np.float32).reshape(-1, BUCKETS)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        unit, band = described(rows)
+        others = centroids[np.array(names) != rows["lang"].iloc[0]]
+        test = slice(1, None, 2) if len(unit) > 1 else slice(None)
+        own = (unit[test] @ _clusters(unit[::2], clusters, rounds).T).max(axis=1)
+        foreign = (unit[test] @ others.T).max(axis=1, initial=0)
+        bands = np.unique(band[test])
+        return pd.DataFrame({"band": bands, "own": [np.quantile(own[band[test] == b], 0.01) for b in bands],
+                             "foreign": [np.quantile(foreign[band[test] == b], 0.95) for b in bands]})
+
+    gaps = (sample.groupBy("lang").applyInPandas(compare, "band int, own double, foreign double")
+            .groupBy("band").agg(F.min("own").alias("own"), F.max("foreign").alias("foreign")).toPandas()
+            .set_index("band").reindex(range(BANDS)))
+    return LanguageModel(weights, centroids, names, _floors(gaps["own"].to_numpy(), gaps["foreign"].to_numpy()))
 
 
 def language_of(text: Column, model: LanguageModel, spark) -> Column:
