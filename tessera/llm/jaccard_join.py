@@ -4,8 +4,8 @@ Each set of n-grams is summed up in a sketch, whose entries agree between two se
 often as the sets overlap.  From a common start, sets choose a few entries and move on
 to the buckets named by their values; two similar sets are likely to choose one they
 share.  Buckets that are still large choose again, and small ones compare all their
-sketches.  Independent runs are repeated until a pair at the threshold is missed about
-once in ten thousand times.  Sets that may be alike are then compared exactly.
+sketches.  Independent runs are repeated until the target recall is reached: by default a
+pair at the threshold is missed about once in ten thousand times.  Sets that may be alike are then compared exactly.
 
 Equal sets are joined once, whatever their number.  A large group of different but
 similar sets is compared in blocks spread over tasks, and only counts and one link per
@@ -14,6 +14,7 @@ set leave a block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,8 +28,8 @@ from tessera.llm.text_arrays import flat, lower_ascii, mix, slices, span_hashes,
 ENTRIES = 128
 #: Sets compared with each other in one task.
 BLOCK = 1024
-#: How far a sketch may underrate two sets at the threshold: three standard deviations.
-SKETCH_SLACK = 0.12
+#: How far a sketch may underrate two sets at the threshold: more than four standard deviations.
+SKETCH_SLACK = 0.16
 
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[48:58] = _WORD_BYTE[65:91] = _WORD_BYTE[97:123] = True
@@ -73,6 +74,14 @@ def sketches(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out.reshape(-1, ENTRIES)
 
 
+def runs_needed(recall: float, threshold: float, choices: float, onward_choices: float, depth: int) -> int:
+    """How many runs find a pair at the threshold with the chance `recall`, even if every bucket but the last is large."""
+    together = 1.0
+    for _ in range(depth - 1):
+        together = 1 - math.exp(-onward_choices * threshold * together)
+    return math.ceil(-math.log(1 - recall) / (choices * threshold * together))
+
+
 def choose_paths(sketch: np.ndarray, path: np.ndarray, choices: float) -> tuple[np.ndarray, np.ndarray]:
     """Rows and next buckets for sets at the buckets `path`: about `choices` of a set's entries each.
 
@@ -231,13 +240,14 @@ def exact_links(sets: DataFrame, groups: DataFrame, threshold: float) -> DataFra
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: Column | str = "text", n: int = 5,
-                    threshold: float = 0.8, runs: int = 8, choices: float = 2.0,
+                    threshold: float = 0.8, recall: float = 0.9999, choices: float = 2.0,
                     onward_choices: float = 1.3, depth: int = 3) -> DataFrame:
     """One row for each row of `documents`: its id, `class_id`, `n_links` and `n_copies`.
 
     `class_id` is the smallest id among the texts connected by links of at least
     `threshold`; `n_links` counts the different texts it is linked to itself, `n_copies` the
     other rows with the same n-grams.  Texts without words are alone in their class.
+    As many runs are made as a pair at the threshold needs to be found with the chance `recall`.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,7 +269,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: Colum
     rows = written(texts.mapInArrow(describe, f"id {kind}, key long, sketch binary, grams binary"), "sets")
     copies = rows.filter("key is not null").groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     sets = rows.filter("key is not null").dropDuplicates(["key"])
-    groups = components(candidate_links(sets.select("key", "sketch"), threshold, runs, choices, onward_choices, depth))
+    groups = components(candidate_links(sets.select("key", "sketch"), threshold, runs_needed(recall, threshold, choices, onward_choices, depth),
+                                        choices, onward_choices, depth))
     links = written(exact_links(sets.select("key", "grams"), groups, threshold), "links")
     roots = components(links.select(F.col("root").alias("a"), F.col("key").alias("b")))
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
