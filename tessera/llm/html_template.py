@@ -139,8 +139,10 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def deduce_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
-    """`host` and the sorted `tokens` of its template, for hosts with enough pages.
+def deduce_templates(pages: DataFrame, least_pages: int = 3) -> DataFrame:
+    """`host` and the sorted `tokens` of its template, for hosts with at least `least_pages` pages.
+
+    What only two pages share may be two versions of one article.
 
     `pages` has `host`, `page_id` and `html`.  Each page adds one hash per token to its
     occurrence vector, so the vectors of a host of any size fit in one number per token.
@@ -188,7 +190,7 @@ def article_text(source: str | None, template: set[int]) -> str:
     return "\n".join(left or [b.text for b in blocks])
 
 
-def extract_articles(pages: DataFrame, least_pages: int = 10) -> DataFrame:
+def extract_articles(pages: DataFrame, least_pages: int = 3) -> DataFrame:
     """All columns of `pages` (needs `page_id`, `url`, `html`) and the article's text as `text`.
 
     Null and empty pages have an empty text; an input column `text` is replaced.
