@@ -1,11 +1,12 @@
 """Texts with a high Jaccard similarity of word n-grams, by the chosen-path method.
 
 Each set of n-grams is summed up in a sketch, whose entries agree between two sets as
-often as the sets overlap.  From a common start, sets choose a few entries and move on
-to the buckets named by their values; two similar sets are likely to choose one they
-share.  Buckets that are still large choose again, and small ones compare all their
+often as the sets overlap.  From a common start, each set chooses an entry and moves on
+to the bucket named by its value; two similar sets are likely to choose one they
+share.  Sets in a large bucket choose again, and small buckets compare all their
 sketches.  Independent runs are repeated until the target recall is reached: by default a
-pair at the threshold is missed about once in ten thousand times.  Sets that may be alike are then compared exactly.
+pair at the threshold is missed about once in ten thousand times.  Sets that may be alike
+are then compared exactly.
 
 Equal sets are joined once, whatever their number.  A large group of different but
 similar sets is compared in blocks spread over tasks, and only counts and one link per
@@ -74,24 +75,21 @@ def sketches(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out.reshape(-1, ENTRIES)
 
 
-def runs_needed(recall: float, threshold: float, choices: float, onward_choices: float, depth: int) -> int:
-    """How many runs find a pair at the threshold with the chance `recall`, even if every bucket but the last is large."""
-    together = 1.0
-    for _ in range(depth - 1):
-        together = 1 - math.exp(-onward_choices * threshold * together)
-    return math.ceil(-math.log(1 - recall) / (choices * threshold * together))
+def runs_needed(recall: float, threshold: float, depth: int) -> int:
+    """How many runs find a pair at the threshold with the chance `recall`, even if all of
+    its buckets are split `depth` times: a run finds it if every entry chosen agrees."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold ** (depth + 1)))
 
 
-def choose_paths(sketch: np.ndarray, path: np.ndarray, choices: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and next buckets for sets at the buckets `path`: about `choices` of a set's entries each.
+def next_buckets(sketch: np.ndarray, path: np.ndarray) -> np.ndarray:
+    """The bucket that each set moves on to from the buckets `path`, by the value of one of its entries.
 
-    Which entries are chosen depends on the bucket alone, so sets in it choose alike.
+    The bucket alone puts the entries in order and a set takes its first, so two sets choose
+    an entry they share about as often as they overlap.
     """
     draw = mix(path.astype(np.uint64)[:, None] + np.arange(1, ENTRIES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    filled = sketch > 0
-    limit = choices / np.maximum(filled.sum(1), 1)
-    row, entry = np.nonzero(filled & (draw / 2.0 ** 64 < limit[:, None]))
-    return row, mix(draw[row, entry] ^ mix(sketch[row, entry].astype(np.uint64)))
+    row, entry = np.arange(len(sketch)), np.where(sketch > 0, draw, np.uint64(2 ** 64 - 1)).argmin(1)
+    return mix(draw[row, entry] ^ mix(sketch[row, entry].astype(np.uint64))).view(np.int64)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -153,36 +151,29 @@ def _by_cell(rows: DataFrame, columns: list[str], work: Callable[[list[np.ndarra
     return (rows.select("cell", *columns).repartition("cell").sortWithinPartitions("cell").mapInArrow(run, schema))
 
 
-def candidate_links(sets: DataFrame, threshold: float, runs: int, choices: float, onward_choices: float, depth: int) -> DataFrame:
-    """Links `a`, `b` between the `key`s of sets whose sketches look alike enough.
-
-    Sets in a large bucket choose `onward_choices` entries each: enough for similar sets
-    to stay together, and few enough that a large group of them is not compared over and over.
-    """
+def candidate_links(sets: DataFrame, threshold: float, runs: int, depth: int) -> DataFrame:
+    """Links `a`, `b` between the `key`s of sets whose sketches look alike enough."""
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from step(batch.column(0).to_numpy(), batch.column(1), None)
+            for run in range(1, runs + 1):
+                yield step(batch, np.full(len(batch), run))
 
     def onward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from step(batch.column(0).to_numpy(), batch.column(1), batch.column(2).to_numpy())
+            yield step(batch, batch.column(2).to_numpy())
 
-    def step(key: np.ndarray, sketch: pa.Array, path: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(key), 4096):
-            part = np.frombuffer(b"".join(sketch.slice(at, 4096).to_pylist()), np.uint32).reshape(-1, ENTRIES)
-            for run in range(runs if path is None else 1):
-                here = np.full(len(part), run + 1, np.int64) if path is None else path[at:at + 4096]
-                row, bucket = choose_paths(part, here, choices if path is None else onward_choices)
-                yield pa.RecordBatch.from_pydict({"key": key[at:at + 4096][row], "bucket": bucket.view(np.int64)})
+    def step(batch: pa.RecordBatch, path: np.ndarray) -> pa.RecordBatch:
+        sketch = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, ENTRIES)
+        return pa.RecordBatch.from_pydict({"key": batch.column(0), "bucket": next_buckets(sketch, path)})
 
     known = sets.select("key", "sketch")
-    buckets = written(known.mapInArrow(start, "key long, bucket long").distinct(), "buckets")
+    buckets = written(known.mapInArrow(start, "key long, bucket long"), "buckets")
     small = []
     for _ in range(depth):
         sizes = buckets.groupBy("bucket").count().filter("count > 1")
         small.append(buckets.join(sizes.filter(F.col("count") <= BLOCK), "bucket", "left_semi"))
         large = buckets.join(sizes.filter(F.col("count") > BLOCK), "bucket", "left_semi")
-        buckets = written(large.join(known, "key").select("key", "sketch", "bucket").mapInArrow(onward, "key long, bucket long").distinct(), "buckets")
+        buckets = written(large.join(known, "key").select("key", "sketch", "bucket").mapInArrow(onward, "key long, bucket long"), "buckets")
         if buckets.isEmpty():
             break
     for rest in small[1:]:
@@ -240,8 +231,7 @@ def exact_links(sets: DataFrame, groups: DataFrame, threshold: float) -> DataFra
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: Column | str = "text", n: int = 5,
-                    threshold: float = 0.8, recall: float = 0.9999, choices: float = 2.0,
-                    onward_choices: float = 1.3, depth: int = 3) -> DataFrame:
+                    threshold: float = 0.8, recall: float = 0.9999, depth: int = 2) -> DataFrame:
     """One row for each row of `documents`: its id, `class_id`, `n_links` and `n_copies`.
 
     `class_id` is the smallest id among the texts connected by links of at least
@@ -269,8 +259,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: Colum
     rows = written(texts.mapInArrow(describe, f"id {kind}, key long, sketch binary, grams binary"), "sets")
     copies = rows.filter("key is not null").groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     sets = rows.filter("key is not null").dropDuplicates(["key"])
-    groups = components(candidate_links(sets.select("key", "sketch"), threshold, runs_needed(recall, threshold, choices, onward_choices, depth),
-                                        choices, onward_choices, depth))
+    groups = components(candidate_links(sets.select("key", "sketch"), threshold, runs_needed(recall, threshold, depth), depth))
     links = written(exact_links(sets.select("key", "grams"), groups, threshold), "links")
     roots = components(links.select(F.col("root").alias("a"), F.col("key").alias("b")))
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
