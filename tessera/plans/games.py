@@ -281,14 +281,44 @@ SEASON = "CAST(date DIV 10000 AS INT)"
 
 
 def load_season(log: DataFrame, root: str) -> None:
-    """Load one season's log rows into the game and appearance tables under ``root``; new rows carry the season.
+    """Load log rows into the game and appearance tables under ``root``, one season after the other.
 
-    The season comes from the game's key, not as a constant, so that Spark compiles the
-    wide reshaping once for all files.
+    The wide rows are reshaped for all seasons at once, since planning that takes Spark
+    longer than loading a season.  A key names its game's season, so a season's rows are
+    compared with the stored rows of that season only, which lie in a folder of their own.
     """
-    tables = {"game": games_table(log), "team_appearance": team_appearances(log), "person_appearance": person_appearances(log)}
+    spark, staged = log.sparkSession, fresh_dir(log.sparkSession, "seasons")
+    log = log.repartitionByRange(*GAME_KEY)  # Copies meet, and a task writes few seasons.
     season = F.expr("CAST(substr(game_id, length(game_id) - 8, 4) AS INT)")
-    load_tables({name: rows.withColumn("season", season) for name, rows in tables.items()}, root)
+    tables = {"game": games_table(log), "team_appearance": team_appearances(log),
+              "person_appearance": person_appearances(log).withColumn("appearance_id", last_id(spark, f"{root}/person_appearance", "appearance_id") + 1 + F.monotonically_increasing_id())}
+
+    def stage(name: str) -> list[int]:
+        tables[name].withColumn("season", season).write.partitionBy("season").parquet(f"{staged}/{name}")
+        return [row["season"] for row in spark.read.parquet(f"{staged}/{name}").select("season").distinct().collect()] if name == "game" else []
+
+    def load(name: str, part: str) -> None:
+        try:
+            rows = spark.read.schema(tables[name].schema).parquet(f"{staged}/{name}/{part}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        load_absent(rows, f"{root}/{name}/{part}", TABLE_KEYS[name])
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for year in sorted(sum(pool.map(stage, tables), [])):
+            list(pool.map(load, tables, [f"season={year}"] * len(tables)))
+
+
+def last_id(spark: SparkSession, path: str, column: str) -> Column:
+    """The greatest ID in the table at ``path``, or 0 if there is none."""
+    try:
+        return F.coalesce(spark.read.schema(f"{column} long").parquet(path).select(F.max(column)).scalar(), F.lit(0))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return F.lit(0)
 
 
 def game_log_season_loads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -298,8 +328,7 @@ def game_log_season_loads(spark: SparkSession, data_dir: str, target: str | None
     dump_csv(log.repartition("season"), f"{root}/files", ["season"])
     files = load_csv(spark, f"{root}/files", log.schema)
     sizes = files.groupBy("season").agg(F.count("*").alias("log_rows"))
-    for season in sorted(row["season"] for row in sizes.collect()):
-        load_season(files.filter(F.col("season") == season), root)
+    load_season(files, root)
     for name, count in [("game", "games"), ("team_appearance", "team_appearances"), ("person_appearance", "person_appearances")]:
         added = spark.read.parquet(f"{root}/{name}").groupBy("season").agg(F.count("*").alias(count))
         sizes = sizes.join(added, "season", "left").withColumn(count, F.coalesce(count, F.lit(0)))

@@ -110,6 +110,13 @@ def test_season_files_load_once(spark, odd_dir, scratch):
     assert people.select("appearance_id").distinct().count() == people.count()
 
 
+def test_a_season_is_compared_with_its_own_folder_only(spark, odd_dir, scratch):
+    log = gm.read_input(spark, odd_dir, "game_log").filter("date >= 20150000")
+    gm.load_season(log, scratch)
+    for name in ("game", "team_appearance", "person_appearance"):
+        assert spark.read.parquet(f"{scratch}/{name}/season=2016").count() == spark.read.parquet(f"{scratch}/{name}").filter("season = 2016").count() > 0
+
+
 def test_all_tables_load_twice(spark, sf0001, scratch):
     first = sorted(gm.game_log_normalize(spark, sf0001, scratch).collect())
     assert sorted(gm.game_log_normalize(spark, sf0001, scratch).collect()) == first
