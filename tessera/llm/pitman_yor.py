@@ -11,8 +11,7 @@ Counts cover all training texts.  The few most frequent contexts, which hold a l
 share of all words, are counted in a table of fixed size that is broadcast.  All other
 contexts are dealt to rooms by their hash.  Both kinds of rooms grow in number with the
 corpus and are worked on side by side, so neither the vocabulary nor the word pairs
-meet in one place.  Only the choice of frequent words uses a sample, whose size is a
-parameter.
+meet in one place.
 """
 
 from __future__ import annotations
@@ -136,9 +135,8 @@ class Symbols:
         return int(self.context.max()) + 2
 
 
-def choose_symbols(texts: DataFrame, sample: int, frequent: int, contexts: int, seed: int = 5) -> Symbols:
-    """The words that are frequent in about `sample` random texts."""
-    share = min(1.0, sample / max(1, texts.count()))
+def choose_symbols(texts: DataFrame, frequent: int, contexts: int) -> Symbols:
+    """The words that are most frequent in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,8 +146,10 @@ def choose_symbols(texts: DataFrame, sample: int, frequent: int, contexts: int,
                 words, n = np.unique(span_hashes(data, *word_spans(data, offsets, _WORD_BYTE)[:2]), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": n})
 
-    counts = texts.select("text").sample(share, seed).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = np.array([r["word"] for r in counts.filter("n > 1").orderBy(F.desc("n"), "word").limit(frequent).collect()], np.int64).view(np.uint64)
+    counts = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    with shuffles_freed(texts.sparkSession):
+        found = counts.filter("n > 1").orderBy(F.desc("n"), "word").limit(frequent).collect()
+    words = np.array([r["word"] for r in found], np.int64).view(np.uint64)
     _, first = np.unique(words >> np.uint64(44), return_index=True)
     words = words[np.sort(first)]
     slots = np.full(1 << 20, len(words), np.int32)
@@ -224,7 +224,7 @@ def _room_scores(hashes: np.ndarray, train: np.ndarray, samples: int) -> tuple[n
 
 
 def score_texts(documents: DataFrame, held_out: str = "held_out", frequent: int = 16_384, contexts: int = 63,
-                sample: int = 4_000, samples: int = 5, room_tokens: int = 1_000_000) -> DataFrame:
+                samples: int = 5, room_tokens: int = 1_000_000) -> DataFrame:
     """Learn from the rows where `held_out` is false and score all rows.
 
     Returns `doc_id`, the held-out flag, `n_tokens`, `n_known` (tokens seen in training),
@@ -236,7 +236,7 @@ def score_texts(documents: DataFrame, held_out: str = "held_out", frequent: int
     bounded_batches(spark)
     documents = documents.select("doc_id", F.col(held_out).alias("held_out"), F.col("text").cast("string").alias("text"))
     train = documents.filter("not held_out")
-    symbols = choose_symbols(train, sample, frequent, contexts)
+    symbols = choose_symbols(train, frequent, contexts)
     counts = _count_all(train, symbols)
     rare_tokens = int(counts[:, symbols.rare].sum())
     rooms = 8 + rare_tokens // room_tokens

@@ -207,6 +207,12 @@ def test_probabilities(odd):
     assert all(r["score"] < 0 and r["base_score"] < 0 for r in found.values())
 
 
+def test_frequent_words_are_counted_in_all_texts(spark):
+    # Each of 300 words is in two of 10000 texts.
+    texts = spark.range(10_000).selectExpr("if(id < 600, concat('w', id % 300), 'x') as text")
+    assert len(pitman_yor.choose_symbols(texts, 1000, 4).words) == 301
+
+
 def test_every_context_is_learnt(spark):
     # Each word has one successor; there are more words than contexts in the broadcast table.
     words = [f"w{i}" for i in range(300)]
