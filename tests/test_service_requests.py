@@ -166,6 +166,15 @@ def test_landing_replaces_one_run_or_refuses(spark, scratch):
     assert [r.unique_id for r in read_latest_run(spark, root, SERVICE_REQUESTS).collect()] == ["9"]
 
 
+def test_landed_runs_are_compressed_and_hold_a_request_once(spark, scratch):
+    t = dt.datetime
+    _rows(spark, [{"unique_id": "1", "created_date": t(2024, 1, 1), "status": status, "extracted_at": t(2024, 1, 2, hour)}
+                  for hour, status in enumerate(["Open", "Closed"])]).write.parquet(f"{scratch}/service_requests.parquet")
+    assert [r.status for r in sr.service_land_batches(spark, scratch, f"{scratch}/landing").collect()] == ["Closed"]
+    assert [p.name.endswith(".json.gz") for p in Path(f"{scratch}/landing").rglob("part-*")] == [True]
+    assert landed_runs(spark, f"{scratch}/landing").count() == 1
+
+
 def test_missing_required_field_fails(spark, scratch):
     t = dt.datetime
     df = _rows(spark, [{"unique_id": None, "created_date": t(2024, 1, 1), "extracted_at": t(2024, 1, 2)}])
