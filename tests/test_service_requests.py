@@ -225,6 +225,14 @@ def test_full_load_keeps_members_of_earlier_versions(spark, scratch):
     assert [r.agency for r in sr.production_fact(tables).collect()] == ["B"]
 
 
+def test_landed_records_name_when_they_were_replaced(spark, scratch):
+    t = dt.datetime
+    _rows(spark, [{"unique_id": i, "created_date": t(2024, 1, 1), "extracted_at": t(2024, 1, day)} for i, day in [("1", 2), ("1", 4), ("2", 3)]]
+          ).write.parquet(f"{scratch}/service_requests.parquet")
+    found = sr.landed_records(spark, scratch, "replaced").select("unique_id", "extracted_at", "replaced_at").collect()
+    assert set(map(tuple, found)) == {("1", t(2024, 1, 2), t(2024, 1, 4)), ("1", t(2024, 1, 4), None), ("2", t(2024, 1, 3), None)}
+
+
 def test_rebuilt_warehouse_holds_only_the_new_load(spark, odd_dir):
     assert_same(sr.service_warehouse_rebuild(spark, odd_dir), sr.SERVICE_WAREHOUSE_REBUILD_SQL, odd_dir)
 
