@@ -113,6 +113,13 @@ def test_a_stopped_load_goes_on_with_the_first_missing_run(spark, odd_dir, scrat
     assert stored_records(spark, root, SERVICE_REQUESTS).count() == landed.count()
 
 
+def test_loaded_rows_are_stored_without_a_shuffle(spark, scratch):
+    t = dt.datetime
+    runs = [_land(_rows(spark, [{"unique_id": str(k), "created_date": t(2024, 1, 1), "extracted_at": t(2024, 1, k + 1)}]), f"{scratch}/{k}") for k in (1, 2)]
+    assert sr.load_runs(runs[0].union(runs[1]), f"{scratch}/log") == 2
+    assert len(_files(f"{scratch}/log")) == 2
+
+
 def test_runs_missing_from_a_reload_are_loaded_again(spark, scratch):
     t = dt.datetime
     runs = [_land(_rows(spark, [{"unique_id": str(k), "created_date": t(2024, 1, 1), "extracted_at": t(2024, 1, k + 1)}]), f"{scratch}/{k}") for k in (1, 2)]
